@@ -31,6 +31,23 @@ def clock_text(clock: str | Column) -> Column:
     return F.concat(F.substring(k, 1, 2), F.lit(":"), F.substring(k, 3, 2))
 
 
+def truncate(ts: str | Column, unit: str = "hour") -> Column:
+    """A TIMESTAMP_NTZ cut down to its ``hour`` or ``day``, staying zone-less.
+
+    ``date_trunc`` works on session-zone timestamps, so a wall clock that
+    falls in a daylight-saving gap of the session zone would move; these
+    parts are taken from the zone-less value itself.
+    """
+    t = _col(ts)
+    if unit == "day":
+        return F.to_date(t).cast("timestamp_ntz")
+    if unit == "hour":
+        return F.make_timestamp_ntz(
+            F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0)
+        )
+    raise ValueError(f"unsupported unit {unit!r}")
+
+
 def hour_of(ts: str | Column) -> Column:
-    """The clock hour a timestamp falls in."""
-    return F.date_trunc("hour", _col(ts))
+    """The clock hour a zone-less timestamp falls in, as TIMESTAMP_NTZ."""
+    return truncate(ts, "hour")

@@ -10,7 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.plans import analysis as A
+from skyledger.plans import audit as Q
 from skyledger.plans import dashboard as D
+from skyledger.plans import datasets as X
+from skyledger.plans import history as H
 from skyledger.plans import marts as MT
 from skyledger.plans import model as M
 from skyledger.plans import staging as S
@@ -196,3 +200,134 @@ def top_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hub_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.hub_concentration(Layers(spark, data_dir).flights)
+
+
+# ---------------------------------------------------------------- analyses
+
+
+def _asof(L: Layers) -> DataFrame:
+    return MT.weather_flights_asof(L.flights, L.airports, L.weather)
+
+
+def reason_share_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.reason_share_range(Layers(spark, data_dir).flights)
+
+
+def seasonal_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.seasonal_peaks(cancel_flights(spark, data_dir))
+
+
+def airport_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.airport_monthly_kpis(Layers(spark, data_dir).flights)
+
+
+def hourly_cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.hourly_cancellation_rate(Layers(spark, data_dir).flights)
+
+
+def delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.delay_profile(Layers(spark, data_dir).flights)
+
+
+def delay_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.delay_quantiles_approx(Layers(spark, data_dir).flights)
+
+
+def delay_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.delay_extremes(Layers(spark, data_dir).flights)
+
+
+def delay_cause_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.delay_cause_totals(Layers(spark, data_dir).flights)
+
+
+def weather_cancel_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.weather_cancel_risk(_asof(Layers(spark, data_dir)))
+
+
+def weather_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.weather_correlation(_asof(Layers(spark, data_dir)))
+
+
+def snow_day_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    L = Layers(spark, data_dir)
+    return A.snow_day_cancellations(L.flights, L.airports, L.weather)
+
+
+def study_airport_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    L = Layers(spark, data_dir)
+    return A.study_airport_summary(L.flights, D.temperature_by_snow(L.weather, L.airports))
+
+
+# ------------------------------------------------------------------ audits
+
+
+def flight_field_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.flight_field_errors(Layers(spark, data_dir).raw_flights)
+
+
+def flight_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.flight_load_audit(Layers(spark, data_dir).raw_flights)
+
+
+def duplicate_flight_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.duplicate_flight_keys(Layers(spark, data_dir).raw_flights)
+
+
+def unknown_airport_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    L = Layers(spark, data_dir)
+    return Q.unknown_airport_codes(L.flights, L.airports)
+
+
+def duplicate_iata_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.duplicate_iata_codes(Layers(spark, data_dir).raw_airports)
+
+
+def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.weather_gaps(Layers(spark, data_dir).stg_weather)
+
+
+def weather_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.weather_conflicts(Layers(spark, data_dir).raw_weather)
+
+
+def daily_weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.daily_weather_summary(Layers(spark, data_dir).stg_weather)
+
+
+# ------------------------------------------------------ history and datasets
+
+
+def scd2_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.scd2_changes(Layers(spark, data_dir).weather)
+
+
+def current_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    L = Layers(spark, data_dir)
+    return H.current_weather(L.weather, L.airports)
+
+
+def weather_snapshot_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    L = Layers(spark, data_dir)
+    return H.weather_snapshot_at(L.weather, L.airports)
+
+
+def surrogate_airport_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.surrogate_airport_keys(Layers(spark, data_dir).raw_airports)
+
+
+def merge_airport_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dimension of the first extract, then the latest extract merged into it."""
+    directory = Layers(spark, data_dir).raw_airports
+    first = directory.where(directory.extract_date == H.extract_dates(directory)[0])
+    return H.merge_airport_dimension(M.dds_airport(first), directory)
+
+
+def airport_x_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    L = Layers(spark, data_dir)
+    return X.airport_x_weather(L.weather, L.airports)
+
+
+def flight_x_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    L = Layers(spark, data_dir)
+    return X.flight_x_airport(L.flights, L.airports)

@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.timeparts import truncate
 from skyledger.operators.broadcast import small_side
 
 
@@ -51,8 +52,8 @@ def interval_join(
         F.col(end).alias("_iv_end"),
         F.explode(
             F.sequence(
-                F.date_trunc(bucket, F.col(start)),
-                F.date_trunc(bucket, F.col(end)),
+                truncate(F.col(start), bucket),
+                truncate(F.col(end), bucket),
                 step,
             )
         ).alias("_iv_bucket"),
@@ -66,7 +67,7 @@ def interval_join(
 
     lcols = left.columns
     l = left.withColumn("_iv_at", at).withColumn(
-        "_iv_lbucket", F.date_trunc(bucket, F.col("_iv_at"))
+        "_iv_lbucket", truncate(F.col("_iv_at"), bucket)
     )
     cond = (
         (F.col(left_key) == F.col("_iv_key"))

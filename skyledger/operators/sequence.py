@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.timeparts import truncate
+
 
 def next_in_sequence(
     df: DataFrame,
@@ -32,7 +34,7 @@ def next_in_sequence(
     """
     by = list(by)
     b = "_seq_bucket"
-    d = df.withColumn(b, F.date_trunc(bucket, F.col(ts)))
+    d = df.withColumn(b, truncate(F.col(ts), bucket))
     inner = Window.partitionBy(*by, b).orderBy(F.col(ts))
     d = d.withColumn("_seq_next_in", F.lead(F.col(ts)).over(inner))
 
@@ -46,3 +48,36 @@ def next_in_sequence(
     return joined.withColumn(
         out, F.coalesce(F.col("_seq_next_in"), F.col("_seq_next_bucket"))
     ).select(*df.columns, out)
+
+
+def previous_in_sequence(
+    df: DataFrame,
+    by: Sequence[str],
+    ts: str,
+    cols: Sequence[str],
+    out: str,
+    bucket: str = "day",
+) -> DataFrame:
+    """Add column ``out``: ``struct(cols)`` of the row before it in ``ts`` order within ``by``.
+
+    NULL for the first row of a key.  Like ``next_in_sequence`` the rows of a
+    key are split into time buckets: inside a bucket ``lag`` gives the
+    predecessor, and the first row of a bucket takes the last row of the
+    previous non-empty bucket from a window over the per-bucket table.
+    """
+    by = list(by)
+    b = "_seq_bucket"
+    payload = F.struct(*[F.col(c) for c in cols])
+    d = df.withColumn(b, truncate(F.col(ts), bucket)).withColumn("_seq_pay", payload)
+    inner = Window.partitionBy(*by, b).orderBy(F.col(ts))
+    d = d.withColumn("_seq_prev_in", F.lag("_seq_pay").over(inner)).withColumn(
+        "_seq_first", F.lag(F.col(ts)).over(inner).isNull()
+    )
+
+    lasts = d.groupBy(*by, b).agg(F.max_by("_seq_pay", F.col(ts)).alias("_seq_last"))
+    earlier = Window.partitionBy(*by).orderBy(F.col(b))
+    lasts = lasts.withColumn("_seq_prev_bucket", F.lag("_seq_last").over(earlier)).drop("_seq_last")
+
+    joined = d.join(lasts, on=[*by, b], how="left")
+    prev = F.when(F.col("_seq_first"), F.col("_seq_prev_bucket")).otherwise(F.col("_seq_prev_in"))
+    return joined.withColumn(out, prev).select(*df.columns, out)

@@ -57,11 +57,12 @@ def airport_keys(directory: DataFrame, previous: DataFrame | None = None) -> Dat
             "source_id", F.row_number().over(order).cast("bigint").alias("airport_rk")
         )
     prev = previous.select("source_id", "airport_rk")
-    base = prev.agg(F.coalesce(F.max("airport_rk"), F.lit(0)).alias("_base"))
-    new = first_seen.join(prev, "source_id", "left_anti").crossJoin(base)
+    # The largest existing key is one scalar; new ids are numbered after it.
+    base = prev.agg(F.max("airport_rk")).first()[0] or 0
+    new = first_seen.join(prev, "source_id", "left_anti")
     new = new.select(
         "source_id",
-        (F.col("_base") + F.row_number().over(order)).cast("bigint").alias("airport_rk"),
+        (F.lit(base) + F.row_number().over(order)).cast("bigint").alias("airport_rk"),
     )
     return prev.unionByName(new)
 
@@ -108,24 +109,6 @@ def dds_airport(directory: DataFrame, previous_keys: DataFrame | None = None) ->
     return dim.join(keys, "source_id", "left").select(*DDS_AIRPORT_COLUMNS)
 
 
-def duplicate_iata_codes(directory: DataFrame) -> DataFrame:
-    """IATA codes held by more than one airport of the latest extract, and the one kept."""
-    ext = latest_extract(directory).select(
-        F.col("id").alias("source_id"),
-        clean_code("iata_code").alias("iata_code"),
-        F.col("airport_type"),
-        clean_text("name").alias("name"),
-    ).where(F.col("iata_code").isNotNull())
-    kept = airports_by_iata(latest_extract(directory)).select(
-        F.col("airport_iata_code").alias("iata_code"), F.col("source_id").alias("kept_id")
-    )
-    grp = ext.groupBy("iata_code").agg(
-        F.count("*").alias("airport_count"),
-        F.sort_array(F.collect_list("source_id")).alias("source_ids"),
-    ).where(F.col("airport_count") > 1)
-    return grp.join(kept, "iata_code", "left")
-
-
 # ----------------------------------------------------------------- flights
 
 

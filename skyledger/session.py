@@ -38,6 +38,7 @@ def local_session(app: str = "skyledger", cores: int = 8, partitions: int = 8) -
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(partitions))
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
     )
