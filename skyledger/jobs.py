@@ -15,10 +15,12 @@ from skyledger.plans import audit as Q
 from skyledger.plans import dashboard as D
 from skyledger.plans import datasets as X
 from skyledger.plans import history as H
+from skyledger.plans import warehouse as W
 from skyledger.plans import marts as MT
 from skyledger.plans import model as M
 from skyledger.plans import staging as S
-from skyledger.sources.raw import read_airports, read_flights, read_weather
+from skyledger.session import scratch_dir
+from skyledger.sources.raw import read_airports, read_flights, read_weather, table_path
 
 
 class Layers:
@@ -331,3 +333,26 @@ def airport_x_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def flight_x_airport(spark: SparkSession, data_dir: str) -> DataFrame:
     L = Layers(spark, data_dir)
     return X.flight_x_airport(L.flights, L.airports)
+
+
+# --------------------------------------------------------- scheduled runs
+
+
+def _inputs(data_dir: str) -> dict[str, str]:
+    return {n: table_path(data_dir, n) for n in ("flight_records", "airport_directory", "weather_observations")}
+
+
+def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the five marts into a new folder of the shared scratch area."""
+    L = Layers(spark, data_dir)
+    return W.build_marts(L.flights, L.airports, L.weather, scratch_dir(spark, "marts"))
+
+
+def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build every layer into a new folder of the shared scratch area."""
+    return W.build_warehouse(spark, _inputs(data_dir), scratch_dir(spark, "warehouse"))
+
+
+def publish_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    L = Layers(spark, data_dir)
+    return W.publish_datasets(L.flights, L.airports, L.weather)

@@ -73,14 +73,13 @@ def typed_flights(raw: DataFrame) -> DataFrame:
     )
 
 
-def stg_flights(raw: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
-    """One staged row per natural flight key, the latest delivery winning.
+def stage_typed_flights(typed: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
+    """One staged row per natural flight key from typed rows, the latest delivery winning.
 
     The survivor has the latest ``ingested_at``, then the greatest
-    ``source_file``.  Cleaning happens before deduplication, so case and
-    padding of codes do not split a key.
+    ``source_file``; rows still tied are compared on their remaining values.
+    Applying it to rows it already staged changes nothing.
     """
-    typed = typed_flights(raw)
     best = latest_per_key(typed, FLIGHT_KEY, ["ingested_at", "source_file"])
     return best.select(
         *[c for c in STG_FLIGHT_COLUMNS if c not in ("processed_dttm", "dep_minute", "arr_minute")],
@@ -90,6 +89,15 @@ def stg_flights(raw: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
     ).select(*STG_FLIGHT_COLUMNS)
 
 
+def stg_flights(raw: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
+    """One staged row per natural flight key, the latest delivery winning.
+
+    Cleaning happens before deduplication, so case and padding of codes do
+    not split a key.
+    """
+    return stage_typed_flights(typed_flights(raw), run_ts)
+
+
 def station_code(station: str | Column = "station", source_file: str | Column = "source_file") -> Column:
     """Station from its column, else from the 'metar/XXXX/' part of the file path."""
     s = clean_code(station)

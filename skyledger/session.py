@@ -6,6 +6,9 @@ runtime and splits skewed join partitions; the jobs are written to let it.
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 JOB_CONF = {
@@ -44,3 +47,16 @@ def local_session(app: str = "skyledger", cores: int = 8, partitions: int = 8) -
     )
     spark.sparkContext.setLogLevel("ERROR")
     return configure(spark)
+
+
+def scratch_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for one run's written tables, under the shared checkpoint folder.
+
+    The cluster names its shared folder in ``spark.checkpoint.dir``; only when
+    no folder is set (a local trial run) is a local one created and set.
+    """
+    base = checkpoint_dir(spark)
+    if not base:
+        base = tempfile.mkdtemp(prefix="skyledger-")
+        spark.sparkContext.setCheckpointDir(base)
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
