@@ -15,6 +15,7 @@ from skyledger.plans import audit as Q
 from skyledger.plans import dashboard as D
 from skyledger.plans import datasets as X
 from skyledger.plans import history as H
+from skyledger.plans import incremental as I
 from skyledger.plans import warehouse as W
 from skyledger.plans import marts as MT
 from skyledger.plans import model as M
@@ -356,3 +357,16 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     L = Layers(spark, data_dir)
     return W.publish_datasets(L.flights, L.airports, L.weather)
+
+
+def merge_flight_revisions(spark: SparkSession, data_dir: str, n_batches: int = 4) -> DataFrame:
+    """Stage the first run of delivery files, then merge the later runs in order."""
+    raw = Layers(spark, data_dir).raw_flights
+    return I.merge_flight_files(spark, raw, I.delivery_batches(raw, n_batches), scratch_dir(spark, "stg-flights"))
+
+
+def reload_weather_history(spark: SparkSession, data_dir: str, n_batches: int = 4) -> DataFrame:
+    """Apply the weather files in delivery order, in batches, keeping the history current."""
+    L = Layers(spark, data_dir)
+    raw = L.raw_weather
+    return I.reload_weather(spark, raw, L.airports, I.delivery_batches(raw, n_batches), scratch_dir(spark, "weather"))
