@@ -14,6 +14,7 @@ from skyledger.plans import analysis as A
 from skyledger.plans import audit as Q
 from skyledger.plans import dashboard as D
 from skyledger.plans import datasets as X
+from skyledger.plans import forecast as F_
 from skyledger.plans import history as H
 from skyledger.plans import incremental as I
 from skyledger.plans import warehouse as W
@@ -59,7 +60,8 @@ class Layers:
 
     @property
     def airports(self) -> DataFrame:
-        return self._get("airports", lambda: M.dds_airport(self.raw_airports))
+        # The dimension is small and read by most joins of a job: kept cached.
+        return self._get("airports", lambda: M.dds_airport(self.raw_airports).cache())
 
     @property
     def flights(self) -> DataFrame:
@@ -370,3 +372,10 @@ def reload_weather_history(spark: SparkSession, data_dir: str, n_batches: int =
     L = Layers(spark, data_dir)
     raw = L.raw_weather
     return I.reload_weather(spark, raw, L.airports, I.delivery_batches(raw, n_batches), scratch_dir(spark, "weather"))
+
+
+def cancellation_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancellation probability of every flight from a model fitted on most of them."""
+    scratch_dir(spark, "forecast")
+    L = Layers(spark, data_dir)
+    return F_.cancellation_forecast(_asof(L), F_.reports_per_hour(L.weather, L.airports))

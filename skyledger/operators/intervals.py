@@ -11,7 +11,9 @@ intervals of one key do not overlap.
 
 Open intervals (``end`` NULL, the current version of a key) are not
 expanded.  They are at most one per key and are looked up by a second join
-on ``key`` alone, checked to be small before it is broadcast.
+on ``key`` alone.  When the caller knows the keys come from a size-checked
+dimension (``open_bounded``), that side is broadcast as is; otherwise its
+size is checked first.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ def interval_join(
     end: str,
     payload: Sequence[str],
     bucket: str = "hour",
+    open_bounded: bool = False,
 ) -> DataFrame:
     """Left rows with ``payload`` of the interval of their key holding ``at``.
 
@@ -81,6 +84,6 @@ def interval_join(
         & (F.col(left_key) == F.col("_iv_ckey"))
         & (F.col("_iv_cstart") <= F.col("_iv_at"))
     )
-    m = m.join(small_side(current), ccond, "left")
+    m = m.join(F.broadcast(current) if open_bounded else small_side(current), ccond, "left")
     chosen = F.coalesce(F.col("_iv_pay"), F.col("_iv_cpay"))
     return m.select(*lcols, *[chosen[c].alias(c) for c in payload])

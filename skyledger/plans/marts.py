@@ -176,9 +176,10 @@ def _weather_in_force(flights: DataFrame, weather: DataFrame, at: Column) -> Dat
         F.col("local_time").alias("weather_time"),
         *[F.col(k).alias(v) for k, v in WEATHER_OUT.items()],
     )
+    # The open versions are one per airport of the (size-checked) dimension.
     return interval_join(
         flights, w, "_ork", "airport_rk", at, "valid_from", "valid_to",
-        ["weather_time", *WEATHER_OUT.values()],
+        ["weather_time", *WEATHER_OUT.values()], open_bounded=True,
     )
 
 

@@ -61,17 +61,29 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A Parquet row group is never split, so a table delivered as a few large
+    row groups would run its text cleaning (regular expressions over every
+    column) on a few cores.  Large inputs come as many files and already
+    yield enough partitions; for those this is a no-op.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared layout (no inference)."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "flight_records")
+    return spread(read_table(spark, data_dir, "flight_records"))
 
 
 def read_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "weather_observations")
+    return spread(read_table(spark, data_dir, "weather_observations"))
 
 
 def read_airports(spark: SparkSession, data_dir: str) -> DataFrame:
