@@ -379,3 +379,15 @@ def cancellation_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     scratch_dir(spark, "forecast")
     L = Layers(spark, data_dir)
     return F_.cancellation_forecast(_asof(L), F_.reports_per_hour(L.weather, L.airports))
+
+
+def route_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.route_delay_profile(Layers(spark, data_dir).flights)
+
+
+def carrier_cancellation_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.carrier_cancellation_shares(Layers(spark, data_dir).flights)
+
+
+def tail_rotation_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.tail_rotation_delays(Layers(spark, data_dir).flights)

@@ -331,3 +331,83 @@ def study_airport_summary(
         (F.col("_cancelled") / F.col("flight_count")).alias("cancel_rate"),
         "weather_share", "t_avg_snow", "t_avg_no_snow",
     )
+
+
+# ------------------------------------------------------- routes and carriers
+
+
+def route_delay_profile(fact: DataFrame) -> DataFrame:
+    """Arrival delays per route of completed flights: mean, exact p90 and late share.
+
+    The exact, interpolated percentile is taken from the route's delay
+    histogram, whose size is bounded by the distinct delay values.
+    """
+    f = fact.where((F.col("cancelled_flg") == 0) & F.col("arr_delay_min").isNotNull())
+    h = f.groupBy("origin_code", "dest_code", F.col("arr_delay_min").alias("delay")).agg(
+        F.count("*").alias("n")
+    )
+    g = h.groupBy("origin_code", "dest_code").agg(
+        F.sum("n").alias("flight_count"),
+        F.sum(F.col("delay") * F.col("n")).alias("_total"),
+        F.sum(F.when(F.col("delay") >= 15, F.col("n")).otherwise(0)).alias("_late"),
+        F.percentile(F.col("delay"), F.lit(0.9), F.col("n")).alias("p90_arr_delay"),
+    )
+    return g.select(
+        "origin_code", "dest_code", F.col("flight_count").cast("bigint").alias("flight_count"),
+        (F.col("_total") / F.col("flight_count")).alias("avg_arr_delay"),
+        F.col("p90_arr_delay").cast("double").alias("p90_arr_delay"),
+        (F.col("_late") / F.col("flight_count")).alias("late_share"),
+    )
+
+
+def carrier_cancellation_shares(fact: DataFrame) -> DataFrame:
+    """Cancellations per carrier and origin, with the carrier-caused and weather shares."""
+    c1 = F.col("cancelled_flg") == 1
+    g = fact.groupBy("carrier_code", F.col("origin_code").alias("airport_code")).agg(
+        F.count("*").alias("flight_count"),
+        F.sum(F.when(c1, 1).otherwise(0)).cast("bigint").alias("cancel_count"),
+        F.sum(F.when(c1 & (F.col("cancellation_code") == "A"), 1).otherwise(0)).alias("_a"),
+        F.sum(F.when(c1 & (F.col("cancellation_code") == "B"), 1).otherwise(0)).alias("_b"),
+    )
+    has = F.col("cancel_count") > 0
+    return g.select(
+        "carrier_code", "airport_code", "flight_count", "cancel_count",
+        (F.col("cancel_count") / F.col("flight_count")).alias("cancel_rate"),
+        F.when(has, F.col("_a") / F.col("cancel_count")).alias("carrier_share"),
+        F.when(has, F.col("_b") / F.col("cancel_count")).alias("weather_share"),
+    )
+
+
+def tail_rotation_delays(fact: DataFrame, late_minutes: int = 15) -> DataFrame:
+    """How often a late inbound aircraft makes its next departure late, per origin.
+
+    A rotation is a completed flight whose aircraft (``tail_num``) flew an
+    earlier completed leg the same day; legs are ordered by actual departure
+    minute, then by the flight key.  The window is one aircraft-day, a group
+    that the aircraft's own schedule keeps to a few legs.
+    """
+    legs = fact.where(
+        (F.col("cancelled_flg") == 0) & F.col("tail_num").isNotNull() & F.col("flight_dt").isNotNull()
+        & F.col("actual_dep_tm").isNotNull()
+    ).withColumn("_dep", F.col("actual_dep_tm").cast("int"))
+    w = Window.partitionBy("tail_num", "flight_dt").orderBy(
+        "_dep", "carrier_code", "carrier_flight_num", "origin_code", "dest_code"
+    )
+    legs = legs.withColumn("_prev_arr", F.lag("arr_delay_min").over(w)).withColumn(
+        "_has_prev", F.lag("_dep").over(w).isNotNull()
+    )
+    rot = legs.where(F.col("_has_prev") & F.col("_prev_arr").isNotNull() & F.col("dep_delay_min").isNotNull())
+    after_late = F.col("_prev_arr") >= late_minutes
+    late = F.col("dep_delay_min") >= late_minutes
+    g = rot.groupBy(F.col("origin_code").alias("airport_code")).agg(
+        F.count("*").alias("rotation_count"),
+        F.sum(F.when(after_late, 1).otherwise(0)).cast("bigint").alias("after_late_count"),
+        F.sum(F.when(after_late & late, 1).otherwise(0)).alias("_ll"),
+        F.sum(F.when(~after_late & late, 1).otherwise(0)).alias("_ol"),
+    )
+    on_time = F.col("rotation_count") - F.col("after_late_count")
+    return g.select(
+        "airport_code", "rotation_count", "after_late_count",
+        F.when(F.col("after_late_count") > 0, F.col("_ll") / F.col("after_late_count")).alias("late_after_late_share"),
+        F.when(on_time > 0, F.col("_ol") / on_time).alias("late_after_on_time_share"),
+    )
