@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,3 +53,27 @@ def truncate(ts: str | Column, unit: str = "hour") -> Column:
 def hour_of(ts: str | Column) -> Column:
     """The clock hour a zone-less timestamp falls in, as TIMESTAMP_NTZ."""
     return truncate(ts, "hour")
+
+
+def ntz_literal(value: dt.datetime) -> Column:
+    """A Python wall-clock datetime as a TIMESTAMP_NTZ literal, read from its text.
+
+    ``F.lit(datetime)`` would pass through the Python and session time zones.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+def date_text(d: str | Column) -> Column:
+    """'yyyy-MM-dd' of a date or of a zone-less timestamp's date."""
+    return F.to_date(_col(d)).cast("string")
+
+
+def month_text(d: str | Column) -> Column:
+    """'yyyy-MM' of a date."""
+    return F.substring(date_text(d), 1, 7)
+
+
+def hour_minute_text(ts: str | Column) -> Column:
+    """'HH:mm' of a zone-less timestamp, from its own fields."""
+    t = _col(ts)
+    return F.concat(F.lpad(F.hour(t).cast("string"), 2, "0"), F.lit(":"), F.lpad(F.minute(t).cast("string"), 2, "0"))

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.timeparts import month_text
 from skyledger.operators.broadcast import small_side
 from skyledger.plans.dashboard import REASON_NAMES, reason_name, reason_shares, snow_flag
 from skyledger.plans.marts import STUDY_AIRPORTS
@@ -91,7 +92,7 @@ def seasonal_peaks(cancelled: DataFrame) -> DataFrame:
     months = c.groupBy(
         F.col("origin_code").alias("airport_code"),
         F.lit("month").alias("period_type"),
-        F.date_format("flight_date", "yyyy-MM").alias("period"),
+        month_text("flight_date").alias("period"),
     ).agg(F.count("*").alias("cancel_count"))
     seasons = c.groupBy(
         F.col("origin_code").alias("airport_code"),

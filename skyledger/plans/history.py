@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.timeparts import ntz_literal
 from skyledger.operators.broadcast import small_side
 from skyledger.operators.sequence import next_in_sequence, previous_in_sequence
 from skyledger.plans.model import DDS_AIRPORT_COLUMNS, DDS_WEATHER_COLUMNS, dds_airport
@@ -55,7 +56,7 @@ def current_weather(weather: DataFrame, airports: DataFrame) -> DataFrame:
 
 def weather_snapshot_at(weather: DataFrame, airports: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The version in force at ``as_of`` for every airport that had reported by then."""
-    at = F.lit(as_of).cast("timestamp_ntz")
+    at = ntz_literal(as_of)
     live = weather.where(
         (F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at))
     ).select("airport_rk", "local_time", *VALUE_COLUMNS)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.timeparts import at_clock, clock_text, hour_of
+from skyledger.functions.timeparts import at_clock, clock_text, date_text, hour_minute_text, hour_of
 from skyledger.operators.broadcast import small_side
 from skyledger.operators.intervals import interval_join
 from skyledger.plans.model import DDS_FLIGHT_COLUMNS, cancelled_flights, completed_flights
@@ -103,7 +103,7 @@ def _traffic(fact: DataFrame, airports: DataFrame, roll_overnight: bool) -> Data
     ac = F.coalesce(F.col("arrival_count"), F.lit(0)).cast("bigint")
     rows = both.select(
         code.alias("airport_code"),
-        F.date_format(hour, "yyyy-MM-dd").alias("hour_display"),
+        date_text(hour).alias("hour_display"),
         dc.alias("departure_count"),
         ac.alias("arrival_count"),
         (dc + ac).alias("total_operations"),
@@ -234,9 +234,9 @@ def _cancel_report(paired: DataFrame) -> DataFrame:
     out = g.select(
         "airport_code", "airport_name", "city",
         F.lit("Weather").alias("cancellation_reason"),
-        F.date_format("flight_dt", "yyyy-MM-dd").alias("flight_date"),
+        date_text("flight_dt").alias("flight_date"),
         "dep_time",
-        F.date_format("_hour", "HH:mm").alias("hour_of_day"),
+        hour_minute_text("_hour").alias("hour_of_day"),
         *WEATHER_OUT.values(),
         "cancellation_count",
         "total_weather_delay_min",

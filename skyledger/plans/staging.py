@@ -21,6 +21,7 @@ from skyledger.functions.clean import (
     parse_flight_date,
     parse_report_time,
 )
+from skyledger.functions.timeparts import ntz_literal
 from skyledger.operators.dedup import latest_per_key
 
 FLIGHT_KEY = ["carrier_code", "carrier_flight_num", "flight_dt", "origin_code", "dest_code"]
@@ -45,7 +46,7 @@ DEFAULT_RUN_TS = dt.datetime(2025, 1, 1, 0, 0, 0)
 
 
 def _run_ts(run_ts: dt.datetime | None) -> Column:
-    return F.lit(run_ts or DEFAULT_RUN_TS).cast("timestamp_ntz")
+    return ntz_literal(run_ts or DEFAULT_RUN_TS)
 
 
 def typed_flights(raw: DataFrame) -> DataFrame:
