@@ -72,6 +72,11 @@ def interval_join(
     l = left.withColumn("_iv_at", at).withColumn(
         "_iv_lbucket", truncate(F.col("_iv_at"), bucket)
     )
+    # Rows that cannot match (NULL key or time) skip the joins: in a shuffle
+    # they would all hash to one partition, a hot task when they are many.
+    matchable = F.col(left_key).isNotNull() & F.col("_iv_at").isNotNull()
+    unmatched = l.where(~matchable).select(*lcols, *[F.lit(None).alias(c) for c in payload])
+    l = l.where(matchable)
     cond = (
         (F.col(left_key) == F.col("_iv_key"))
         & (F.col("_iv_lbucket") == F.col("_iv_bucket"))
@@ -86,4 +91,5 @@ def interval_join(
     )
     m = m.join(F.broadcast(current) if open_bounded else small_side(current), ccond, "left")
     chosen = F.coalesce(F.col("_iv_pay"), F.col("_iv_cpay"))
-    return m.select(*lcols, *[chosen[c].alias(c) for c in payload])
+    matched = m.select(*lcols, *[chosen[c].alias(c) for c in payload])
+    return matched.unionByName(unmatched.select(*[F.col(c).cast(matched.schema[c].dataType) for c in matched.columns]))

@@ -162,12 +162,19 @@ def weather_flights(fact: DataFrame, airports: DataFrame, weather: DataFrame) ->
     """Every flight with each origin report of its departure hour (or none)."""
     f = _origin_rk(fact, airports).withColumn("flight_dttm_local", flight_dttm_local())
     w = _weather_by_hour(weather)
-    j = f.join(
+    cols = [*DDS_FLIGHT_COLUMNS, "flight_dttm_local", "weather_time", *WEATHER_OUT.values()]
+    # Flights with no airport key or no departure time cannot pair; they skip
+    # the shuffle join, where their NULL keys would all land in one task.
+    matchable = F.col("_ork").isNotNull() & F.col("flight_dttm_local").isNotNull()
+    j = f.where(matchable).join(
         w,
         (F.col("_ork") == F.col("_wrk")) & (hour_of("flight_dttm_local") == F.col("_whour")),
         "left",
+    ).select(*cols)
+    lone = f.where(~matchable).select(
+        *[F.col(c) if c in f.columns else F.lit(None).cast(j.schema[c].dataType).alias(c) for c in cols]
     )
-    return j.select(*DDS_FLIGHT_COLUMNS, "flight_dttm_local", "weather_time", *WEATHER_OUT.values())
+    return j.unionByName(lone)
 
 
 def _weather_in_force(flights: DataFrame, weather: DataFrame, at: Column) -> DataFrame:
