@@ -7,14 +7,10 @@ folder (nulls, repeated rows, repeated keys) comes from TEST_DATA_DIR.
 from __future__ import annotations
 
 import os
-import sys
-from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from skyledger.session import local_session  # noqa: E402
+from skyledger.session import local_session
 
 
 def data_root() -> str:
