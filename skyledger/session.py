@@ -53,10 +53,14 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new folder for one run's written tables, under the shared checkpoint folder.
 
     The cluster names its shared folder in ``spark.checkpoint.dir``; only when
-    no folder is set (a local trial run) is a local one created and set.
+    no folder is set and the session runs in local mode (a trial run) is a
+    local one created and set.  On a cluster a machine-local folder would be
+    invisible to the executors and lost with the machine, so it is refused.
     """
     base = checkpoint_dir(spark)
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         base = tempfile.mkdtemp(prefix="skyledger-")
         spark.sparkContext.setCheckpointDir(base)
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
