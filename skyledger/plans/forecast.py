@@ -121,14 +121,18 @@ def cancellation_forecast(
 ) -> DataFrame:
     """Every decided flight with its predicted cancellation probability.
 
-    The model is fitted on a random ``1 - test_share`` of the flights; the
-    ``split`` column tells the training rows from the held-out ones on which
-    the model's quality is judged.
+    The model is fitted on a pseudo-random ``1 - test_share`` of the flights;
+    the ``split`` column tells the training rows from the held-out ones on
+    which the model's quality is judged.  A flight's side is drawn from a
+    hash of its key and ``seed``, so it does not depend on how the rows are
+    partitioned, and a recomputed partition lands its rows on the same side.
     """
     # Written once to the checkpoint folder, so the split, the fit and the
     # scoring all see the same rows and none recomputes the as-of join.
     data = features(weather_flights_asof, hourly_reports).checkpoint()
-    train, test = data.randomSplit([1.0 - test_share, test_share], seed)
+    draw = F.pmod(F.xxhash64(F.col("flight_rk"), F.lit(seed)), F.lit(1_000_000)) / F.lit(1_000_000.0)
+    held_out = draw < F.lit(test_share)
+    train, test = data.where(~held_out), data.where(held_out)
     model = fit(train)
     parts = [score(model, train).withColumn("split", F.lit("train")),
              score(model, test).withColumn("split", F.lit("test"))]
