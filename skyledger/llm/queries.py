@@ -6,26 +6,92 @@ or ``labels.parquet``.  Each applies one operator to the whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import contamination as C
-from skyledger.llm import near_duplicates as N
+from skyledger.llm import boilerplate, contamination, importance, language, licenses, mixing, near_duplicates, pii, quality, toxicity
+from skyledger.llm.sample import fold, sample_by_label
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def _sha256(text: Column) -> Column:
+    return F.sha2(text.cast("binary"), 256)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix of the sources by weight takes."""
+    mix = mixing.plan_mix(read(spark, data_dir, "documents"))
+    sources = spark.createDataFrame([(s.number, s.words, s.target) for s in mix.sources], "number int, source_size long, target double")
+    return mixing.words_taken(mix).join(F.broadcast(sources), "number").select("doc_id", "size", "source_size", "target", "taken")
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality measures and verdict of every document."""
+    return quality.clean_lines(read(spark, data_dir, "documents")).drop("clean_text")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licenses named or quoted in every document."""
+    return licenses.scan_licenses(read(spark, data_dir, "documents"))
+
+
+def language_model(docs: DataFrame) -> language.LanguageModel:
+    """Centroids learned from the documents whose language is given, one fold of three held out."""
+    return language.fit_languages(docs.where(fold("doc_id", 3) != 1))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, and whether it was held out from learning."""
+    docs = read(spark, data_dir, "documents")
+    found = language.identify(docs, language_model(docs), ["doc_id"])
+    return found.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"),
+                        F.col("lang_rejected").alias("rejected"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class and number of links of every document, for word 5-grams at similarity 0.8."""
-    return N.near_duplicates(read(spark, data_dir, "documents"))
+    return near_duplicates.near_duplicates(read(spark, data_dir, "documents"))
+
+
+def target_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A draw of the documents that read most like those labelled as good."""
+    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    good = sample_by_label(labels.where("quality = 1").select("doc_id", "quality"), "quality", 20_000)
+    return importance.resample(docs, docs.join(F.broadcast(good), "doc_id", "left_semi"))
+
+
+def site_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that its source repeats on many documents."""
+    return boilerplate.drop_common_lines(read(spark, data_dir, "documents")).select("doc_id", "lines_dropped", "text")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and positions of personal data in every document."""
+    found = pii.personal_data(read(spark, data_dir, "documents"))
+    kinds = F.array(*(F.lit(k) for k in pii.KINDS))
+    ordered = lambda spans: F.array_join(F.transform(
+        F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], F.array_position(kinds, s["kind"]), s["stop"], s["kind"].alias("kind")))),
+        lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+    kind = F.col("patterned.kind")
+    counts = [(F.size(kind) - F.size(F.array_remove(kind, k))).cast("long").alias(f"n_{k}") for k in pii.PATTERN_KINDS]
+    return found.select("doc_id", *counts, _sha256(ordered(F.col("patterned"))).alias("base_sha256"), ordered(F.concat("patterned", "tagged")).alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from labelled ones, one fold of four held out."""
+    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    chosen = sample_by_label(labels.where((fold("doc_id", 4) != 2) & F.col("toxic").isin(0, 1)).select("doc_id", "toxic"), "toxic", toxicity.EXAMPLES)
+    index = toxicity.fit_examples(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+    return toxicity.toxicity(docs, index).select(
+        "doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "evidence")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document that repeat ten consecutive words of a benchmark item."""
-    found = C.contamination(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    found = contamination.contamination(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
     return found.select(
-        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-        F.sha2(F.concat_ws(",", "items").cast("binary"), 256).alias("items_sha256"),
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), _sha256(F.concat_ws(",", "items")).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"), F.size("near_items").cast("long").alias("n_near_items"))

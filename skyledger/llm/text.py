@@ -107,13 +107,15 @@ def shingles(w: Words, size: int) -> Words:
     return Words(first, mix(out))
 
 
-def chunks(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each part holds at most ``limit`` bytes of text, or one row."""
+def chunks(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = CHUNK_BYTES,
+           rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each part holds at most ``rows`` rows and ``limit`` bytes of text, or one row."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0)
         upto = np.concatenate([[0], np.cumsum(sizes.to_numpy(zero_copy_only=False).astype(np.int64))])
         i = 0
         while i < batch.num_rows:
             j = max(i + 1, int(np.searchsorted(upto, upto[i] + limit, side="right")) - 1)
+            j = min(j, i + rows)
             yield batch.slice(i, j - i)
             i = j
