@@ -39,13 +39,23 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["bucket", "n"])
 
 
-def gram_model(docs: DataFrame) -> np.ndarray:
-    """Log probability of every bucket in the texts of ``docs``, each bucket counted once more than seen."""
+def gram_counts(docs: DataFrame) -> np.ndarray:
+    """How often every bucket occurs in the texts of ``docs``."""
     rows = docs.select(F.col("text").cast("string")).mapInArrow(_count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-    counts = np.ones(1 << BUCKET_BITS)
-    table = rows.toArrow()
-    counts[table.column("bucket").to_numpy()] += table.column("n").to_numpy()
-    return np.log(counts / counts.sum())
+    counts, table = np.zeros(1 << BUCKET_BITS), rows.toArrow()
+    counts[table.column("bucket").to_numpy()] = table.column("n").to_numpy()
+    return counts
+
+
+def log_ratio(target: np.ndarray, corpus: np.ndarray) -> np.ndarray:
+    """Log of each bucket's probability in the target over that in the corpus.
+
+    The target's counts are smoothed towards the corpus, so a small target
+    says little about buckets it has hardly seen.
+    """
+    n = len(corpus)
+    usual = (corpus + 1) / (corpus.sum() + n)
+    return np.log((target + n * usual) / (target.sum() + n)) - np.log(usual)
 
 
 def _weigh(ratio: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,7 +93,7 @@ def resample(docs: DataFrame, target: DataFrame, share: float = 0.8) -> DataFram
     """
     spark, path = docs.sparkSession, scratch_dir(docs.sparkSession, "importance")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    ratio = gram_model(target) - gram_model(texts)
+    ratio = log_ratio(gram_counts(target), gram_counts(texts))
     even = (F.pmod(F.xxhash64(F.lit("gumbel"), "doc_id"), F.lit(1 << 52)) + 0.5) / (1 << 52)
     weighed = texts.mapInArrow(partial(_weigh, ratio), "doc_id long, log_weight double")
     weighed.withColumn("draw", F.col("log_weight") - F.log(-F.log(even))).write.parquet(path)
