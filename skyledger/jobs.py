@@ -9,6 +9,7 @@ read marts from them; these functions rebuild from raw so each can run alone.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.plans import analysis as A
 from skyledger.plans import audit as Q
@@ -60,8 +61,7 @@ class Layers:
 
     @property
     def airports(self) -> DataFrame:
-        # The dimension is small and read by most joins of a job: kept cached.
-        return self._get("airports", lambda: M.dds_airport(self.raw_airports).cache())
+        return self._get("airports", lambda: M.dds_airport(self.raw_airports))
 
     @property
     def flights(self) -> DataFrame:
@@ -322,10 +322,10 @@ def surrogate_airport_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_airport_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dimension of the first extract, then the latest extract merged into it."""
-    directory = Layers(spark, data_dir).raw_airports
-    first = directory.where(directory.extract_date == H.extract_dates(directory)[0])
-    return H.merge_airport_dimension(M.dds_airport(first), directory)
+    """A stored dimension: the first extract, then the latest extract merged into it."""
+    directory, root = Layers(spark, data_dir).raw_airports, scratch_dir(spark, "airports")
+    H.upsert_airports(directory.where(directory.extract_date == H.extract_dates(directory)[0]), root)
+    return H.upsert_airports(directory, root)
 
 
 def airport_x_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -351,9 +351,9 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.build_marts(L.flights, L.airports, L.weather, scratch_dir(spark, "marts"))
 
 
-def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build every layer into a new folder of the shared scratch area."""
-    return W.build_warehouse(spark, _inputs(data_dir), scratch_dir(spark, "warehouse"))
+def build_warehouse(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Build every layer under ``out_root``, or into a new folder of the shared scratch area."""
+    return W.build_warehouse(spark, _inputs(data_dir), out_root or scratch_dir(spark, "warehouse"))
 
 
 def publish_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -378,7 +378,9 @@ def cancellation_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancellation probability of every flight from a model fitted on most of them."""
     scratch_dir(spark, "forecast")
     L = Layers(spark, data_dir)
-    return F_.cancellation_forecast(_asof(L), F_.reports_per_hour(L.weather, L.airports))
+    # Most cancelled flights have no actual clock, so only the schedule may speak.
+    scheduled = L.flights.withColumn("actual_dep_tm", F.lit(None).cast("string"))
+    return F_.cancellation_forecast(MT.weather_flights_asof(scheduled, L.airports, L.weather), F_.reports_per_hour(L.weather, L.airports))
 
 
 def route_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:

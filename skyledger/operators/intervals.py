@@ -11,20 +11,31 @@ intervals of one key do not overlap.
 
 Open intervals (``end`` NULL, the current version of a key) are not
 expanded.  They are at most one per key and are looked up by a second join
-on ``key`` alone.  When the caller knows the keys come from a size-checked
-dimension (``open_bounded``), that side is broadcast as is; otherwise its
-size is checked first.
+on ``key`` alone.  When the caller has checked that the keys come from a small
+dimension (``open_bounded``), that side is broadcast; otherwise it is an
+ordinary join, whose skewed partitions Spark splits.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.timeparts import truncate
-from skyledger.operators.broadcast import small_side
+from skyledger.functions.timeparts import ntz_literal, truncate
+
+
+def join_bucket(at: Column, matchable: Column, columns: Sequence[str], bucket: str = "hour") -> Column:
+    """The time bucket of ``at`` to join on, for rows that can match.
+
+    The others get one of many buckets around the year 1000, where no data lies:
+    an outer join then keeps them without a match, and their NULL keys spread
+    over all tasks instead of meeting in one.
+    """
+    apart = F.make_dt_interval(hours=F.pmod(F.xxhash64(*columns), F.lit(50_000)).cast("int"))
+    return F.when(matchable, truncate(at, bucket)).otherwise(ntz_literal(dt.datetime(1000, 1, 1)) + apart)
 
 
 def interval_join(
@@ -69,14 +80,8 @@ def interval_join(
     )
 
     lcols = left.columns
-    l = left.withColumn("_iv_at", at).withColumn(
-        "_iv_lbucket", truncate(F.col("_iv_at"), bucket)
-    )
-    # Rows that cannot match (NULL key or time) skip the joins: in a shuffle
-    # they would all hash to one partition, a hot task when they are many.
     matchable = F.col(left_key).isNotNull() & F.col("_iv_at").isNotNull()
-    unmatched = l.where(~matchable).select(*lcols, *[F.lit(None).alias(c) for c in payload])
-    l = l.where(matchable)
+    l = left.withColumn("_iv_at", at).withColumn("_iv_lbucket", join_bucket(F.col("_iv_at"), matchable, lcols, bucket))
     cond = (
         (F.col(left_key) == F.col("_iv_key"))
         & (F.col("_iv_lbucket") == F.col("_iv_bucket"))
@@ -89,7 +94,6 @@ def interval_join(
         & (F.col(left_key) == F.col("_iv_ckey"))
         & (F.col("_iv_cstart") <= F.col("_iv_at"))
     )
-    m = m.join(F.broadcast(current) if open_bounded else small_side(current), ccond, "left")
+    m = m.join(F.broadcast(current) if open_bounded else current, ccond, "left")
     chosen = F.coalesce(F.col("_iv_pay"), F.col("_iv_cpay"))
-    matched = m.select(*lcols, *[chosen[c].alias(c) for c in payload])
-    return matched.unionByName(unmatched.select(*[F.col(c).cast(matched.schema[c].dataType) for c in matched.columns]))
+    return m.select(*lcols, *[chosen[c].alias(c) for c in payload])

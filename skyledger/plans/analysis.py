@@ -263,12 +263,14 @@ def weather_correlation(weather_flights_asof: DataFrame) -> DataFrame:
             F.covar_samp(x, y).alias(f"{m}_cov"),
             F.stddev_samp(x).alias(f"{m}_sx"),
             F.stddev_samp(F.when(x.isNotNull(), y)).alias(f"{m}_sy"),
+            # A constant's deviation can be a rounding remainder instead of 0.
+            ((F.min(x) < F.max(x)) & (F.min(F.when(x.isNotNull(), y)) < F.max(F.when(x.isNotNull(), y)))).alias(f"{m}_varies"),
         ]
     g = f.groupBy(F.col("origin_code").alias("airport_code")).agg(*aggs)
 
     def corr(m: str) -> Column:
         sx, sy = F.col(f"{m}_sx"), F.col(f"{m}_sy")
-        ok = (F.col(f"{m}_n") >= 2) & (sx > 0) & (sy > 0)
+        ok = F.col(f"{m}_varies") & (sx > 0) & (sy > 0)
         r = F.col(f"{m}_cov") / (sx * sy)
         return F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))
 
@@ -294,7 +296,7 @@ def snow_day_cancellations(fact: DataFrame, airports: DataFrame, weather: DataFr
     """
     dim = small_side(airports.select(F.col("airport_iata_code").alias("_code"), F.col("airport_rk").alias("_rk")))
     f = _decided(fact).join(dim, F.col("origin_code") == F.col("_code"), "left")
-    days = small_side(snow_days(weather))
+    days = snow_days(weather)
     j = f.join(
         days, (F.col("_rk") == F.col("airport_rk")) & (F.col("flight_dt") == F.col("obs_date")), "left"
     )
@@ -382,8 +384,8 @@ def carrier_cancellation_shares(fact: DataFrame) -> DataFrame:
 def tail_rotation_delays(fact: DataFrame, late_minutes: int = 15) -> DataFrame:
     """How often a late inbound aircraft makes its next departure late, per origin.
 
-    A rotation is a completed flight whose aircraft (``tail_num``) flew an
-    earlier completed leg the same day; legs are ordered by actual departure
+    A rotation is a completed flight whose aircraft (``tail_num``) had landed
+    at its origin with the leg before, on the same day; legs are ordered by actual departure
     minute, then by the flight key.  The window is one aircraft-day, a group
     that the aircraft's own schedule keeps to a few legs.
     """
@@ -395,9 +397,9 @@ def tail_rotation_delays(fact: DataFrame, late_minutes: int = 15) -> DataFrame:
         "_dep", "carrier_code", "carrier_flight_num", "origin_code", "dest_code"
     )
     legs = legs.withColumn("_prev_arr", F.lag("arr_delay_min").over(w)).withColumn(
-        "_has_prev", F.lag("_dep").over(w).isNotNull()
+        "_connects", F.lag("dest_code").over(w) == F.col("origin_code")
     )
-    rot = legs.where(F.col("_has_prev") & F.col("_prev_arr").isNotNull() & F.col("dep_delay_min").isNotNull())
+    rot = legs.where(F.col("_connects") & F.col("_prev_arr").isNotNull() & F.col("dep_delay_min").isNotNull())
     after_late = F.col("_prev_arr") >= late_minutes
     late = F.col("dep_delay_min") >= late_minutes
     g = rot.groupBy(F.col("origin_code").alias("airport_code")).agg(

@@ -1,10 +1,10 @@
 """Cancellation risk of a flight from its origin weather, airport and season.
 
 A Spark ML pipeline over the flights with the weather in force at their
-departure (``weather_flights_asof``): missing weather values are imputed
+scheduled departure, which is known before the outcome is: missing weather values are imputed
 with training means, the origin airport and the month are one-hot encoded,
-and a logistic regression is fitted with class weights, since cancellations
-are rare.  Training and scoring are distributed (tree aggregation of the
+and a logistic regression is fitted without class weights, so its scores are
+probabilities: their mean is the cancellation rate.  Training and scoring are distributed (tree aggregation of the
 gradient); nothing but the fitted coefficients reaches the driver.
 """
 
@@ -48,7 +48,7 @@ def _has(col: str, *words: str):
 def features(weather_flights_asof: DataFrame, hourly_reports: DataFrame | None = None) -> DataFrame:
     """Model inputs of flights whose cancellation flag is known."""
     f = weather_flights_asof.where(F.col("cancelled_flg").isin(0, 1))
-    hour = F.substring(F.coalesce("actual_dep_tm", "sched_dep_tm"), 1, 2).cast("int") % 24
+    hour = F.substring("sched_dep_tm", 1, 2).cast("int") % 24
     f = f.withColumn("dep_hour", F.coalesce(hour, F.lit(-1)))
     if hourly_reports is not None:
         f = f.join(hourly_reports, ["origin_code", "flight_dt", "dep_hour"], "left")
@@ -79,7 +79,7 @@ def pipeline() -> Pipeline:
                       handleInvalid="keep"),
         VectorAssembler(inputCols=[*imputed, "snow", "thunder", "fog", "freezing", "reports", "no_weather", "origin_oh", "month_oh", "hour_oh"],
                         outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
+        LogisticRegression(featuresCol="features", labelCol="label",
                            regParam=0.01, elasticNetParam=0.0, maxIter=50),
     ])
 
@@ -88,22 +88,12 @@ def _prepare(df: DataFrame) -> DataFrame:
     return df.withColumn("dep_hour_ix", F.col("dep_hour") + 1)
 
 
-def with_class_weights(train: DataFrame) -> DataFrame:
-    """Weight each class by the inverse of its share, so both count equally."""
-    share = train.agg(F.avg("label")).first()[0] or 0.0
-    if share <= 0.0 or share >= 1.0:
-        return train.withColumn("weight", F.lit(1.0))
-    return train.withColumn(
-        "weight", F.when(F.col("label") == 1.0, 0.5 / share).otherwise(0.5 / (1.0 - share))
-    )
-
-
 def fit(train: DataFrame) -> PipelineModel:
-    return pipeline().fit(with_class_weights(_prepare(train)))
+    return pipeline().fit(_prepare(train))
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
-    out = model.transform(_prepare(df).withColumn("weight", F.lit(1.0)))
+    out = model.transform(_prepare(df))
     return out.withColumn("cancel_probability", vector_to_array("probability")[1])
 
 

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from skyledger.functions.timeparts import ntz_literal
 from skyledger.operators.broadcast import small_side
 from skyledger.operators.sequence import next_in_sequence, previous_in_sequence
-from skyledger.plans.model import DDS_AIRPORT_COLUMNS, DDS_WEATHER_COLUMNS, dds_airport
+from skyledger.plans.model import DDS_AIRPORT_COLUMNS, DDS_WEATHER_COLUMNS, airport_keys, airports_by_iata, dds_airport, latest_extract
+from skyledger.sources import tables
 
 VALUE_COLUMNS = ["t", "p", "ff", "ww", "c", "vv"]
 
@@ -73,15 +74,48 @@ def extract_dates(directory: DataFrame) -> list[dt.date]:
     return [r[0] for r in directory.select("extract_date").distinct().orderBy("extract_date").collect()]
 
 
-def merge_airport_dimension(existing: DataFrame, directory: DataFrame) -> DataFrame:
+def issue_airport_keys(directory: DataFrame, root: str) -> DataFrame:
+    """Every ``(source_id, airport_rk)`` ever issued, with keys for the directory's new airports.
+
+    The table under ``root`` only grows: an airport that leaves the directory
+    keeps its key for its return, and no other airport gets it.
+    """
+    spark = directory.sparkSession
+    version = tables.latest_version(spark, root) or 0
+    issued = tables.read_latest(spark, root)
+    if issued is None or directory.join(issued, F.col("id") == F.col("source_id"), "left_anti").take(1):
+        tables.write_version(airport_keys(directory, issued), root, version + 1)
+    return tables.read_latest(spark, root)
+
+
+def upsert_airports(directory: DataFrame, root: str) -> DataFrame:
+    """Bring the airport dimension stored under ``root`` up to the directory's latest extract.
+
+    Returns the stored dimension, with ``key_status`` telling airports that
+    were in it before ('kept') from new ones.  Only airports that enter the
+    dimension are issued keys, in the order in which they enter.
+    """
+    spark, root = directory.sparkSession, root.rstrip("/")
+    members = airports_by_iata(latest_extract(directory)).select(F.col("source_id").alias("id"))
+    keys = issue_airport_keys(latest_extract(directory).join(members, "id", "left_semi"), f"{root}/keys")
+    existing = tables.read_latest(spark, f"{root}/dimension")
+    if existing is None:
+        existing = dds_airport(directory, keys).limit(0)
+    merged = merge_airport_dimension(existing, directory, keys)
+    version = (tables.latest_version(spark, f"{root}/dimension") or 0) + 1
+    return spark.read.parquet(tables.write_version(merged, f"{root}/dimension", version))
+
+
+def merge_airport_dimension(existing: DataFrame, directory: DataFrame, issued: DataFrame | None = None) -> DataFrame:
     """Upsert the directory's latest extract into an existing dimension.
 
     The result is the dimension built from the latest extract; ids already in
     ``existing`` keep their ``airport_rk`` (``key_status`` 'kept'), new ids
     are numbered after the largest existing key ('new').  Merging the same
-    extract again returns the same rows.
+    extract again returns the same rows.  ``issued`` names the keys of
+    airports that have left the dimension too, so none is given away.
     """
-    keys = existing.select("source_id", "airport_rk")
+    keys = (existing if issued is None else issued).select("source_id", "airport_rk")
     merged = dds_airport(directory, previous_keys=keys)
     known = small_side(existing.select("source_id", F.lit("kept").alias("_status")))
     out = merged.join(known, "source_id", "left")

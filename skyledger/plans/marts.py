@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.timeparts import at_clock, clock_text, date_text, hour_minute_text, hour_of
-from skyledger.operators.broadcast import small_side
-from skyledger.operators.intervals import interval_join
+from skyledger.operators.broadcast import is_small, small_side
+from skyledger.operators.intervals import interval_join, join_bucket
 from skyledger.plans.model import DDS_FLIGHT_COLUMNS, cancelled_flights, completed_flights
 from skyledger.plans.staging import DELAY_COLUMNS
 
@@ -162,31 +162,27 @@ def weather_flights(fact: DataFrame, airports: DataFrame, weather: DataFrame) ->
     """Every flight with each origin report of its departure hour (or none)."""
     f = _origin_rk(fact, airports).withColumn("flight_dttm_local", flight_dttm_local())
     w = _weather_by_hour(weather)
-    cols = [*DDS_FLIGHT_COLUMNS, "flight_dttm_local", "weather_time", *WEATHER_OUT.values()]
-    # Flights with no airport key or no departure time cannot pair; they skip
-    # the shuffle join, where their NULL keys would all land in one task.
-    matchable = F.col("_ork").isNotNull() & F.col("flight_dttm_local").isNotNull()
-    j = f.where(matchable).join(
-        w,
-        (F.col("_ork") == F.col("_wrk")) & (hour_of("flight_dttm_local") == F.col("_whour")),
-        "left",
-    ).select(*cols)
-    lone = f.where(~matchable).select(
-        *[F.col(c) if c in f.columns else F.lit(None).cast(j.schema[c].dataType).alias(c) for c in cols]
-    )
-    return j.unionByName(lone)
+    return _pair_by_hour(f, w, "flight_dttm_local").select(
+        *DDS_FLIGHT_COLUMNS, "flight_dttm_local", "weather_time", *WEATHER_OUT.values())
+
+
+def _pair_by_hour(flights: DataFrame, hourly: DataFrame, at: str) -> DataFrame:
+    """Flights with each report of their origin and hour, or none."""
+    matchable = F.col("_ork").isNotNull() & F.col(at).isNotNull()
+    f = flights.withColumn("_join_hour", join_bucket(F.col(at), matchable, flights.columns))
+    return f.join(hourly, (F.col("_ork") == F.col("_wrk")) & (F.col("_join_hour") == F.col("_whour")), "left")
 
 
-def _weather_in_force(flights: DataFrame, weather: DataFrame, at: Column) -> DataFrame:
+def _weather_in_force(flights: DataFrame, airports: DataFrame, weather: DataFrame, at: Column) -> DataFrame:
     w = weather.select(
         "airport_rk", "valid_from", "valid_to",
         F.col("local_time").alias("weather_time"),
         *[F.col(k).alias(v) for k, v in WEATHER_OUT.items()],
     )
-    # The open versions are one per airport of the (size-checked) dimension.
+    # The open versions are at most one per airport of the dimension.
     return interval_join(
         flights, w, "_ork", "airport_rk", at, "valid_from", "valid_to",
-        ["weather_time", *WEATHER_OUT.values()], open_bounded=True,
+        ["weather_time", *WEATHER_OUT.values()], open_bounded=is_small(airports),
     )
 
 
@@ -194,7 +190,7 @@ def weather_flights_asof(fact: DataFrame, airports: DataFrame, weather: DataFram
     """Every flight once, with the origin report in force at its departure."""
     f = _origin_rk(fact, airports).withColumn("flight_dttm_local", flight_dttm_local())
     at = at_clock("flight_dt", F.coalesce(F.col("actual_dep_tm"), F.col("sched_dep_tm")))
-    j = _weather_in_force(f, weather, at)
+    j = _weather_in_force(f, airports, weather, at)
     return j.select(*DDS_FLIGHT_COLUMNS, "flight_dttm_local", "weather_time", *WEATHER_OUT.values())
 
 
@@ -259,10 +255,7 @@ def _cancel_report(paired: DataFrame) -> DataFrame:
 def cancellation_report(fact: DataFrame, airports: DataFrame, weather: DataFrame) -> DataFrame:
     """Weather cancellations at the study airports with the weather of their hour."""
     f = _study_weather_cancellations(fact, airports, F.col("actual_dep_tm"))
-    w = _weather_by_hour(weather)
-    paired = f.join(
-        w, (F.col("_ork") == F.col("_wrk")) & (hour_of("_dep_ts") == F.col("_whour")), "left"
-    )
+    paired = _pair_by_hour(f, _weather_by_hour(weather), "_dep_ts")
     return _cancel_report(paired).select(*CANCEL_REPORT_COLUMNS)
 
 
@@ -270,5 +263,5 @@ def cancellation_report_asof(fact: DataFrame, airports: DataFrame, weather: Data
     """As ``cancellation_report``, each flight once with the report in force."""
     clock = F.coalesce(F.col("actual_dep_tm"), F.col("sched_dep_tm"))
     f = _study_weather_cancellations(fact, airports, clock)
-    paired = _weather_in_force(f, weather, F.col("_dep_ts"))
+    paired = _weather_in_force(f, airports, weather, F.col("_dep_ts"))
     return _cancel_report(paired).select(*CANCEL_REPORT_COLUMNS)

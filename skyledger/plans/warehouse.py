@@ -4,13 +4,14 @@
 (stg), modelled (dds) and mart (dm) tables.  Each table is written whole and
 committed before the next step reads it back, which cuts the lineage between
 layers (a lost executor recomputes from the last written table, not from the
-raw files) and makes the run resumable: a restart skips tables whose write
-committed and rewrites any table whose write was interrupted.
+raw files) and makes the run resumable: a restart skips tables that were
+committed from the same input files and load time, and writes all others.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from skyledger.plans import marts as MT
 from skyledger.plans import model as M
 from skyledger.plans import staging as S
 from skyledger.plans.datasets import airport_x_weather, flight_x_airport
+from skyledger.plans.history import issue_airport_keys
 from skyledger.sources import tables
 from skyledger.sources.raw import SCHEMAS
 
@@ -67,15 +69,21 @@ def build_warehouse(
     """Build every layer under ``out_root``; return ``(layer, table_name, row_count)``.
 
     ``inputs`` maps ``flight_records``, ``airport_directory`` and
-    ``weather_observations`` to their Parquet paths.
+    ``weather_observations`` to their Parquet paths.  Running again under the
+    same ``out_root`` rebuilds all tables when an input file or ``run_ts`` has
+    changed, and none otherwise.  Airports keep the keys issued by any earlier
+    run.
     """
     root = out_root.rstrip("/")
+    source = "\n".join([*(tables.fingerprint(spark, inputs[n]) for n in sorted(inputs)), str(run_ts)])
+    digest = hashlib.sha256(source.encode()).hexdigest()
     written: list[tuple[str, str, str]] = []
 
     def step(layer: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         path = f"{root}/{layer}/{name}"
-        if not tables.is_committed(spark, path):
+        if tables.built_from(spark, path) != digest:
             tables.write_table(build(), path, "overwrite")
+            tables.note_built_from(spark, path, digest)
         written.append((layer, name, path))
         return tables.read_table(spark, path)
 
@@ -86,8 +94,11 @@ def build_warehouse(
     stg_f = step("stg", "stg_flights", lambda: S.stg_flights(raw["flight_records"], run_ts))
     stg_w = step("stg", "stg_weather", lambda: S.stg_weather(raw["weather_observations"]))
     step("stg", "weather_rejects", lambda: S.weather_rejects(raw["weather_observations"]))
-    airports = step("dds", "dds_airport", lambda: M.dds_airport(raw["airport_directory"]))
+    airports = step("dds", "dds_airport", lambda: M.dds_airport(
+        raw["airport_directory"], issue_airport_keys(raw["airport_directory"], f"{root}/keys/airport")))
     fact = step("dds", "dds_flights", lambda: M.dds_flights(stg_f))
+    if fact.groupBy("flight_rk").count().where("count > 1").take(1):
+        raise ValueError("two flights share a key: the flight fact cannot be used")
     weather = step("dds", "dds_weather", lambda: M.dds_weather(stg_w, airports))
     step("dds", "unmatched_stations", lambda: M.unmatched_stations(stg_w, airports))
     for name, df in _marts(fact, airports, weather).items():

@@ -29,6 +29,36 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Names, sizes and times of all files under ``path``, as one text."""
+    fs, p, jvm = _fs(spark, path)
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath().toUri().getPath()}:{f.getLen()}:{f.getModificationTime()}")
+    return "\n".join(sorted(found))
+
+
+def built_from(spark: SparkSession, path: str) -> str | None:
+    """The digest stored by ``note_built_from`` beside a committed table, if any."""
+    fs, p, jvm = _fs(spark, path.rstrip("/") + "/_built_from")
+    if not (is_committed(spark, path) and fs.exists(p)):
+        return None
+    stream = fs.open(p)
+    try:
+        return stream.readUTF()
+    finally:
+        stream.close()
+
+
+def note_built_from(spark: SparkSession, path: str, digest: str) -> None:
+    """Record what a committed table was built from; replacing the table removes the record."""
+    fs, p, _ = _fs(spark, path.rstrip("/") + "/_built_from")
+    stream = fs.create(p, True)
+    stream.writeUTF(digest)
+    stream.close()
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` whole as Parquet at ``path`` (``errorifexists`` or ``overwrite``)."""
     df.write.mode(mode).parquet(path)

@@ -53,3 +53,16 @@ def test_dimension_merge_is_idempotent(spark, small_dir):
     assert {r[0] for r in twice.select("key_status").distinct().collect()} == {"kept"}
     fresh = M.dds_airport(directory).drop("airport_rk")
     assert_same_rows([tuple(r) for r in once.select(*fresh.columns).collect()], [tuple(r) for r in fresh.collect()])
+
+
+def test_an_airport_returns_to_its_key_and_none_is_reused(spark, small_dir, tmp_path):
+    directory = read_airports(spark, small_dir)
+    latest = M.latest_extract(directory)
+    ids = [r[0] for r in M.airports_by_iata(latest).select("source_id").orderBy("source_id").limit(6).collect()]
+    seen: dict[int, int] = {}
+    for members in (ids[:4], ids[:3], ids[:3] + ids[4:], ids):
+        got = {r.source_id: r.airport_rk for r in H.upsert_airports(latest.where(F.col("id").isin(members)), str(tmp_path / "a")).collect()}
+        assert set(got) == set(members) and len(set(got.values())) == len(got)
+        assert all(seen.get(i, k) == k for i, k in got.items())
+        assert not {k for i, k in got.items() if i not in seen} & set(seen.values())
+        seen |= got

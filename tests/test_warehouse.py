@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -53,3 +54,23 @@ def test_published_datasets_are_nine_views(spark, small_dir):
     assert len(rows) == 9
     for r in rows:
         assert spark.table(r.dataset).count() == r.row_count
+
+
+def test_changed_input_and_load_time_reach_the_marts(spark, small_dir, tmp_path):
+    inputs, root = _inputs(small_dir), str(tmp_path / "wh")
+    flights = spark.read.parquet(inputs["flight_records"])
+    inputs["flight_records"] = str(tmp_path / "flights")
+    names = sorted(r[0] for r in flights.select("source_file").distinct().collect())
+    flights.where(flights.source_file.isin(names[::2])).coalesce(1).write.parquet(inputs["flight_records"])
+    count = lambda: {r.table_name: r.row_count for r in W.build_warehouse(spark, inputs, root, run_ts).collect()}
+    run_ts = dt.datetime(2024, 5, 1)
+    first = count()
+    written = os.stat(f"{root}/dm/success_flights/_SUCCESS").st_mtime_ns
+    assert count() == first and os.stat(f"{root}/dm/success_flights/_SUCCESS").st_mtime_ns == written
+    flights.where(flights.source_file.isin(names[1::2])).coalesce(1).write.mode("append").parquet(inputs["flight_records"])
+    second = count()
+    assert second["flight_records"] == flights.count() > first["flight_records"]
+    assert second["success_flights"] > first["success_flights"]
+    run_ts = dt.datetime(2024, 6, 1)
+    count()
+    assert spark.read.parquet(f"{root}/stg/stg_flights").select("processed_dttm").distinct().collect() == [(run_ts,)]
