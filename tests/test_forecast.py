@@ -15,6 +15,8 @@ def test_held_out_flights_are_ranked_above_chance(spark):
     out = jobs.cancellation_forecast(spark, d).cache()
     assert out.where("cancel_probability is null or cancel_probability < 0 or cancel_probability > 1").count() == 0
     assert out.count() == jobs.dds_flights(spark, d).where("cancelled_flg in (0, 1)").count()
+    rate, predicted = out.selectExpr("avg(cancelled_flg)", "avg(cancel_probability)").first()
+    assert abs(predicted - rate) < 0.2 * rate
     test = out.where("split = 'test'").selectExpr("cast(cancelled_flg as double) label", "cancel_probability")
     ev = BinaryClassificationEvaluator(rawPredictionCol="cancel_probability", labelCol="label")
     assert ev.evaluate(test) > 0.55
