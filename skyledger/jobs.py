@@ -8,11 +8,13 @@ read marts from them; these functions rebuild from raw so each can run alone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.plans import analysis as A
 from skyledger.plans import audit as Q
+from skyledger.plans import charts as C
+from skyledger.plans import checks as K
 from skyledger.plans import dashboard as D
 from skyledger.plans import datasets as X
 from skyledger.plans import forecast as F_
@@ -21,7 +23,10 @@ from skyledger.plans import incremental as I
 from skyledger.plans import warehouse as W
 from skyledger.plans import marts as MT
 from skyledger.plans import model as M
+from skyledger.plans import network as N
+from skyledger.plans import snow as SN
 from skyledger.plans import staging as S
+from skyledger.plans import traffic_forecast as TF
 from skyledger.session import scratch_dir
 from skyledger.sources.raw import read_airports, read_flights, read_weather, table_path
 
@@ -374,13 +379,61 @@ def reload_weather_history(spark: SparkSession, data_dir: str, n_batches: int =
     return I.reload_weather(spark, raw, L.airports, I.delivery_batches(raw, n_batches), scratch_dir(spark, "weather"))
 
 
-def cancellation_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cancellation probability of every flight from a model fitted on most of them."""
+def check_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a warehouse and check its stored tables."""
+    root = scratch_dir(spark, "warehouse")
+    build_warehouse(spark, data_dir, root)
+    return K.check_tables(*W.stored_tables(spark, root))
+
+
+def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a warehouse and write the chart tables from it."""
+    root = scratch_dir(spark, "warehouse")
+    build_warehouse(spark, data_dir, root)
+    return C.refresh_dashboard(spark, root, scratch_dir(spark, "charts"))
+
+
+# --------------------------------------------------------------- forecasts
+
+
+def _forecast(spark: SparkSession, data_dir: str, held_out: Column | None = None) -> DataFrame:
     scratch_dir(spark, "forecast")
     L = Layers(spark, data_dir)
     # Most cancelled flights have no actual clock, so only the schedule may speak.
     scheduled = L.flights.withColumn("actual_dep_tm", F.lit(None).cast("string"))
-    return F_.cancellation_forecast(MT.weather_flights_asof(scheduled, L.airports, L.weather), F_.reports_per_hour(L.weather, L.airports))
+    return F_.cancellation_forecast(
+        MT.weather_flights_asof(scheduled, L.airports, L.weather), F_.reports_per_hour(L.weather, L.airports), held_out=held_out)
+
+
+def cancellation_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancellation probability of every flight from a model fitted on most of them."""
+    return _forecast(spark, data_dir)
+
+
+def forecast_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against observed cancellation rates on every fifth day of the month, held out from the model."""
+    dated = _forecast(spark, data_dir, held_out=F.coalesce(F.dayofmonth("flight_dt") % 5 == 0, F.lit(False)))
+    return F_.calibration(dated)
+
+
+def operations_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TF.operations_forecast(Layers(spark, data_dir).flights)
+
+
+# ------------------------------------------------------------ hubs and snow
+
+
+def hub_closure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return N.hub_closure_impact(Layers(spark, data_dir).flights)
+
+
+def hub_disruption_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    return N.hub_disruption_spread(Layers(spark, data_dir).flights)
+
+
+def snow_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    L = Layers(spark, data_dir)
+    return SN.snow_spells(L.flights, L.airports, L.weather)
 
 
 def route_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,9 +15,10 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.timeparts import at_clock, hour_of
 from skyledger.operators.broadcast import small_side
 from skyledger.plans.dashboard import snow_flag
 
@@ -25,15 +26,15 @@ NUMERIC = ["temperature", "pressure", "wind_speed", "visibility"]
 
 
 def reports_per_hour(weather: DataFrame, airports: DataFrame) -> DataFrame:
-    """``(origin_code, flight_dt, dep_hour, reports)``: station reports per airport and clock hour.
+    """``(origin_code, hour, reports)``: station reports per airport in the clock hour before ``hour``.
 
-    Stations send extra special reports during storms, so the count of an
-    hour is a storm signal the single report in force does not carry.
+    Stations send extra special reports during storms, so their number is a
+    storm signal the single report in force does not carry.  Counting the hour
+    before keeps out reports that come after the departure.
     """
     dim = small_side(airports.select("airport_rk", F.col("airport_iata_code").alias("origin_code")))
-    per = weather.groupBy(
-        "airport_rk", F.to_date("local_time").alias("flight_dt"), F.hour("local_time").alias("dep_hour")
-    ).agg(F.count("*").cast("double").alias("reports"))
+    following = hour_of("local_time") + F.make_dt_interval(hours=F.lit(1))
+    per = weather.groupBy("airport_rk", following.alias("hour")).agg(F.count("*").cast("double").alias("reports"))
     return per.join(dim, "airport_rk").drop("airport_rk")
 
 
@@ -51,7 +52,7 @@ def features(weather_flights_asof: DataFrame, hourly_reports: DataFrame | None =
     hour = F.substring("sched_dep_tm", 1, 2).cast("int") % 24
     f = f.withColumn("dep_hour", F.coalesce(hour, F.lit(-1)))
     if hourly_reports is not None:
-        f = f.join(hourly_reports, ["origin_code", "flight_dt", "dep_hour"], "left")
+        f = f.withColumn("hour", hour_of(at_clock("flight_dt", "sched_dep_tm"))).join(hourly_reports, ["origin_code", "hour"], "left")
     else:
         f = f.withColumn("reports", F.lit(None).cast("double"))
     return f.select(
@@ -108,20 +109,23 @@ def cancellation_forecast(
     hourly_reports: DataFrame | None = None,
     test_share: float = 0.2,
     seed: int = 7,
+    held_out: Column | None = None,
 ) -> DataFrame:
     """Every decided flight with its predicted cancellation probability.
 
-    The model is fitted on a pseudo-random ``1 - test_share`` of the flights;
-    the ``split`` column tells the training rows from the held-out ones on
-    which the model's quality is judged.  A flight's side is drawn from a
-    hash of its key and ``seed``, so it does not depend on how the rows are
-    partitioned, and a recomputed partition lands its rows on the same side.
+    The model is fitted on the flights that are not ``held_out``, a condition
+    on flight_rk, origin_code or flight_dt; the ``split`` column tells the
+    training rows from the held-out ones on which the model's quality is
+    judged.  By default a pseudo-random ``test_share`` is held out.  A
+    flight's side is then drawn from a hash of its key and ``seed``, so it
+    does not depend on how the rows are partitioned, and a recomputed
+    partition lands its rows on the same side.
     """
     # Written once to the checkpoint folder, so the split, the fit and the
     # scoring all see the same rows and none recomputes the as-of join.
     data = features(weather_flights_asof, hourly_reports).checkpoint()
     draw = F.pmod(F.xxhash64(F.col("flight_rk"), F.lit(seed)), F.lit(1_000_000)) / F.lit(1_000_000.0)
-    held_out = draw < F.lit(test_share)
+    held_out = draw < F.lit(test_share) if held_out is None else held_out
     train, test = data.where(~held_out), data.where(held_out)
     model = fit(train)
     parts = [score(model, train).withColumn("split", F.lit("train")),
@@ -131,3 +135,14 @@ def cancellation_forecast(
         "flight_rk", "origin_code", "flight_dt", F.col("label").cast("int").alias("cancelled_flg"),
         "cancel_probability", "split",
     )
+
+
+def calibration(forecast: DataFrame, bins: int = 20) -> DataFrame:
+    """Predicted and observed cancellation rate of the held-out flights, per bin of the probability.
+
+    Where the two agree in every bin, a probability can be taken at its word.
+    """
+    number = F.least(F.floor(F.col("cancel_probability") * bins), F.lit(bins - 1)).cast("int")
+    return forecast.where("split = 'test'").groupBy(number.alias("bin")).agg(
+        F.count("*").alias("flight_count"), F.sum("cancelled_flg").alias("cancel_count"),
+        F.avg("cancel_probability").alias("mean_predicted"), F.avg("cancelled_flg").alias("observed_rate"))

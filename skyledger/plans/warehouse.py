@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from skyledger.plans import marts as MT
 from skyledger.plans import model as M
 from skyledger.plans import staging as S
+from skyledger.plans.checks import require_sound
 from skyledger.plans.datasets import airport_x_weather, flight_x_airport
 from skyledger.plans.history import issue_airport_keys
 from skyledger.sources import tables
@@ -27,8 +29,17 @@ from skyledger.sources.raw import SCHEMAS
 
 MART_NAMES = ["cancel_flights", "success_flights", "dep_arr_report", "cancellation_report", "weather_flights"]
 
+#: The tables of a warehouse by layer.
+TABLES = {
+    "ods": ["flight_records", "airport_directory", "weather_observations"],
+    "stg": ["stg_flights", "stg_weather", "weather_rejects"],
+    "dds": ["dds_airport", "dds_flights", "dds_weather", "unmatched_stations"],
+    "dm": MART_NAMES,
+}
+
 
-def _marts(fact: DataFrame, airports: DataFrame, weather: DataFrame) -> dict[str, DataFrame]:
+def marts(fact: DataFrame, airports: DataFrame, weather: DataFrame) -> dict[str, DataFrame]:
+    """The five marts by name."""
     return {
         "cancel_flights": MT.cancel_flights(fact),
         "success_flights": MT.success_flights(fact),
@@ -53,13 +64,45 @@ def build_marts(
     spark = fact.sparkSession
     mode = "overwrite" if replace else "errorifexists"
     rows = []
-    for name, df in _marts(fact, airports, weather).items():
+    for name, df in marts(fact, airports, weather).items():
         path = f"{out_root.rstrip('/')}/{name}"
         tables.write_table(df, path, mode)
         rows.append((name, tables.read_table(spark, path).count()))
     return _counts(spark, rows, "mart string, row_count bigint")
 
 
+FLIGHT_MONTH = "trunc(flight_dt, 'month')"
+LOAD_DATE = "to_date(ingested_at)"
+#: The tables stored in parts, and the expression that names a row's part; all others are stored whole.
+PARTS = {
+    "flight_records": LOAD_DATE,
+    "weather_observations": LOAD_DATE,
+    "stg_flights": FLIGHT_MONTH,
+    "dds_flights": FLIGHT_MONTH,
+    "cancel_flights": "trunc(flight_date, 'month')",
+    "success_flights": "trunc(flight_date, 'month')",
+}
+
+
+class Stored(NamedTuple):
+    """The modelled tables of a built warehouse, read from where they are stored."""
+
+    flights: DataFrame
+    airports: DataFrame
+    weather: DataFrame
+
+
+def stored_tables(spark: SparkSession, out_root: str) -> Stored:
+    """Open the warehouse that ``build_warehouse`` wrote under ``out_root``."""
+    return Stored(*(tables.read_table(spark, f"{out_root.rstrip('/')}/dds/{name}") for name in ("dds_flights", "dds_airport", "dds_weather")))
+
+
+def inputs_digest(spark: SparkSession, inputs: dict[str, str], run_ts: dt.datetime | None) -> str:
+    """A digest of the input files and the load time, to tell whether a table is up to date."""
+    source = "\n".join([*(tables.fingerprint(spark, inputs[n]) for n in sorted(inputs)), str(run_ts)])
+    return hashlib.sha256(source.encode()).hexdigest()
+
+
 def build_warehouse(
     spark: SparkSession,
     inputs: dict[str, str],
@@ -72,24 +115,24 @@ def build_warehouse(
     ``weather_observations`` to their Parquet paths.  Running again under the
     same ``out_root`` rebuilds all tables when an input file or ``run_ts`` has
     changed, and none otherwise.  Airports keep the keys issued by any earlier
-    run.
+    run.  The marts are built only from modelled tables that pass all error
+    checks (``skyledger.plans.checks``).
     """
     root = out_root.rstrip("/")
-    source = "\n".join([*(tables.fingerprint(spark, inputs[n]) for n in sorted(inputs)), str(run_ts)])
-    digest = hashlib.sha256(source.encode()).hexdigest()
+    digest = inputs_digest(spark, inputs, run_ts)
     written: list[tuple[str, str, str]] = []
 
     def step(layer: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         path = f"{root}/{layer}/{name}"
         if tables.built_from(spark, path) != digest:
-            tables.write_table(build(), path, "overwrite")
+            tables.write_table(build(), path, "overwrite", PARTS.get(name))
             tables.note_built_from(spark, path, digest)
         written.append((layer, name, path))
         return tables.read_table(spark, path)
 
     raw = {
         name: step("ods", name, lambda n=name: spark.read.schema(SCHEMAS[n]).parquet(inputs[n]))
-        for name in ("flight_records", "airport_directory", "weather_observations")
+        for name in TABLES["ods"]
     }
     stg_f = step("stg", "stg_flights", lambda: S.stg_flights(raw["flight_records"], run_ts))
     stg_w = step("stg", "stg_weather", lambda: S.stg_weather(raw["weather_observations"]))
@@ -97,11 +140,10 @@ def build_warehouse(
     airports = step("dds", "dds_airport", lambda: M.dds_airport(
         raw["airport_directory"], issue_airport_keys(raw["airport_directory"], f"{root}/keys/airport")))
     fact = step("dds", "dds_flights", lambda: M.dds_flights(stg_f))
-    if fact.groupBy("flight_rk").count().where("count > 1").take(1):
-        raise ValueError("two flights share a key: the flight fact cannot be used")
     weather = step("dds", "dds_weather", lambda: M.dds_weather(stg_w, airports))
     step("dds", "unmatched_stations", lambda: M.unmatched_stations(stg_w, airports))
-    for name, df in _marts(fact, airports, weather).items():
+    require_sound(fact, airports, weather)
+    for name, df in marts(fact, airports, weather).items():
         step("dm", name, lambda d=df: d)
 
     rows = [(layer, name, tables.read_table(spark, path).count()) for layer, name, path in written]

@@ -10,7 +10,11 @@ replacing a table never exposes a half-written state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+
+#: The folder column of tables stored in parts, such as one per month.
+PART = "part"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -59,13 +63,41 @@ def note_built_from(spark: SparkSession, path: str, digest: str) -> None:
     stream.close()
 
 
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` whole as Parquet at ``path`` (``errorifexists`` or ``overwrite``)."""
-    df.write.mode(mode).parquet(path)
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", part: str | None = None) -> None:
+    """Write ``df`` whole as Parquet at ``path`` (``errorifexists`` or ``overwrite``), in one folder per value of the expression ``part``."""
+    if part is None:
+        df.write.mode(mode).parquet(path)
+        return
+    _parted(df, part).mode(mode).parquet(path)
+    fs, parts, _ = _fs(df.sparkSession, f"{path.rstrip('/')}/{PART}=*")
+    if not len(fs.globStatus(parts)):  # a table without rows has no part, hence no file that names its columns
+        df.limit(0).write.parquet(f"{path.rstrip('/')}/{PART}=__HIVE_DEFAULT_PARTITION__")
+
+
+def replace_parts(df: DataFrame, path: str, part: str) -> None:
+    """Replace the parts of the table at ``path`` that ``df`` has rows of; the files of all others stay."""
+    _parted(df, part).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+
+
+def _parted(df: DataFrame, part: str) -> DataFrameWriter:
+    # Rebalancing gathers a part's rows in few files, and splits a part too large for one task.
+    return df.withColumn(PART, F.expr(part)).hint("rebalance", PART).write.partitionBy(PART)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """The table's own columns, without the one that names its parts."""
+    return spark.read.parquet(path).drop(PART)
+
+
+def read_parts(spark: SparkSession, path: str, parts: list) -> DataFrame:
+    """The rows of some parts, given by their values; only their files are read."""
+    return spark.read.parquet(path).where(among(F.col(PART), parts)).drop(PART)
+
+
+def among(column: Column, values: list) -> Column:
+    """Whether ``column`` is one of ``values``; None among them stands for NULL."""
+    known = F.coalesce(column.isin([v for v in values if v is not None]), F.lit(False))
+    return known | column.isNull() if None in values else known
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
