@@ -28,7 +28,7 @@ from skyledger.plans import snow as SN
 from skyledger.plans import staging as S
 from skyledger.plans import traffic_forecast as TF
 from skyledger.session import scratch_dir
-from skyledger.sources.raw import read_airports, read_flights, read_weather, table_path
+from skyledger.sources.raw import read_airports, read_flights, read_table, read_weather, table_path
 
 
 class Layers:
@@ -81,7 +81,7 @@ class Layers:
 
 
 def ingest_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Layers(spark, data_dir).raw_flights
+    return read_table(spark, data_dir, "flight_records")
 
 
 def ingest_airports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def ingest_airports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Layers(spark, data_dir).raw_weather
+    return read_table(spark, data_dir, "weather_observations")
 
 
 def stg_flights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,15 +40,10 @@ def _new_loads(raw: DataFrame, stored: DataFrame) -> DataFrame:
     return raw.select(*LOAD).distinct().join(old, same, "left_anti")
 
 
-def _values(df: DataFrame, expression: str) -> list:
-    """The distinct dates or months of an expression; a calendar's worth, however many rows there are."""
-    return [r[0] for r in df.select(F.expr(expression)).distinct().collect()]
-
-
 def _changes(fact: DataFrame, stored: DataFrame) -> DataFrame:
     """(flight_month, inserted_count, revised_count) of the months where ``fact`` differs from ``stored``."""
     values = F.struct(*(c for c in M.DDS_FLIGHT_COLUMNS if c not in ("flight_rk", "processed_dttm")))
-    both = fact.select("flight_rk", F.expr(W.FLIGHT_MONTH).alias("flight_month"), values.alias("now")).join(
+    both = fact.select("flight_rk", F.expr(S.FLIGHT_MONTH).alias("flight_month"), values.alias("now")).join(
         stored.select("flight_rk", values.alias("was")), "flight_rk", "left")
     inserted = F.col("was").isNull()
     return both.groupBy("flight_month").agg(
@@ -57,7 +52,7 @@ def _changes(fact: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _report(fact: DataFrame, changes: DataFrame) -> DataFrame:
-    months = fact.groupBy(F.expr(W.FLIGHT_MONTH).alias("flight_month")).agg(F.count("*").alias("flight_count"))
+    months = fact.groupBy(F.expr(S.FLIGHT_MONTH).alias("flight_month")).agg(F.count("*").alias("flight_count"))
     changes = changes.withColumnRenamed("flight_month", "changed_month")
     none = F.lit(0).cast("long")
     return months.join(changes, F.col("flight_month").eqNullSafe(F.col("changed_month")), "left").select(
@@ -66,7 +61,7 @@ def _report(fact: DataFrame, changes: DataFrame) -> DataFrame:
 
 def _replace_months(df: DataFrame, whole: DataFrame, path: str, name: str, months: list) -> None:
     """Replace the months of a mart; a month left without rows can only go by writing the mart whole."""
-    if len(_values(df, W.PARTS[name])) == len(months):
+    if len(tables.values_of(df, W.PARTS[name])) == len(months):
         tables.replace_parts(df, path, W.PARTS[name])
     else:
         tables.write_table(whole, path, "overwrite", W.PARTS[name])
@@ -91,36 +86,36 @@ def refresh_warehouse(spark: SparkSession, inputs: dict[str, str], out_root: str
     if not resumed and (len(notes) > 1 or None in notes):
         W.build_warehouse(spark, inputs, root, run_ts)
         fact = stored("dds_flights")
-        return _report(fact, fact.groupBy(F.expr(W.FLIGHT_MONTH).alias("flight_month")).agg(
+        return _report(fact, fact.groupBy(F.expr(S.FLIGHT_MONTH).alias("flight_month")).agg(
             F.count("*").alias("inserted_count"), F.lit(0).cast("long").alias("revised_count")))
 
     raw = {name: spark.read.schema(schema).parquet(inputs[name]) for name, schema in SCHEMAS.items()}
     flights, weather, directory = raw["flight_records"], raw["weather_observations"], raw["airport_directory"]
     loads = {name: _new_loads(raw[name], stored(name)) for name in ("flight_records", "weather_observations")}
-    dates = {name: _values(new, W.LOAD_DATE) for name, new in loads.items()}
+    dates = {name: tables.values_of(new, W.LOAD_DATE) for name, new in loads.items()}
     known = stored("airport_directory")
     if not resumed and not any(dates.values()) and not directory.exceptAll(known).take(1) and not known.exceptAll(directory).take(1):
         return _report(stored("dds_flights"), nothing)
 
     typed = S.typed_flights(flights)
     if resumed:
-        months = _values(spark.read.parquet(log), "flight_month")
+        months = tables.values_of(spark.read.parquet(log), "flight_month")
     else:
-        months = _values(typed.join(small_side(loads["flight_records"]), LOAD, "left_semi"), W.FLIGHT_MONTH)
+        months = tables.values_of(typed.join(small_side(loads["flight_records"]), LOAD, "left_semi"), S.FLIGHT_MONTH)
     scratch = scratch_dir(spark, "refresh")
-    S.stage_typed_flights(typed.where(tables.among(F.expr(W.FLIGHT_MONTH), months)), run_ts).write.parquet(scratch)
+    S.stage_typed_flights(typed.where(tables.among(F.expr(S.FLIGHT_MONTH), months)), run_ts).write.parquet(scratch)
     staged = spark.read.parquet(scratch)
     if not resumed:
         _changes(M.dds_flights(staged), tables.read_parts(spark, paths["dds_flights"], months)).write.mode("overwrite").parquet(log)
-        months = _values(spark.read.parquet(log), "flight_month")
-        staged = staged.where(tables.among(F.expr(W.FLIGHT_MONTH), months))
+        months = tables.values_of(spark.read.parquet(log), "flight_month")
+        staged = staged.where(tables.among(F.expr(S.FLIGHT_MONTH), months))
 
     for path in paths.values():
         tables.note_built_from(spark, path, f"refreshing {digest}")
     whole = lambda name, df: tables.write_table(df, paths[name], "overwrite", W.PARTS.get(name))
     if months:
-        tables.replace_parts(staged, paths["stg_flights"], W.FLIGHT_MONTH)
-        tables.replace_parts(M.dds_flights(staged), paths["dds_flights"], W.FLIGHT_MONTH)
+        tables.replace_parts(staged, paths["stg_flights"], S.FLIGHT_MONTH)
+        tables.replace_parts(M.dds_flights(staged), paths["dds_flights"], S.FLIGHT_MONTH)
     whole("stg_weather", S.stg_weather(weather))
     whole("weather_rejects", S.weather_rejects(weather))
     whole("dds_airport", M.dds_airport(directory, issue_airport_keys(directory, f"{root}/keys/airport")))

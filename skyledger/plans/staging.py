@@ -25,6 +25,8 @@ from skyledger.functions.timeparts import ntz_literal
 from skyledger.operators.dedup import latest_per_key
 
 FLIGHT_KEY = ["carrier_code", "carrier_flight_num", "flight_dt", "origin_code", "dest_code"]
+#: The part that a flight is stored in; every copy of a flight has the same one.
+FLIGHT_MONTH = "trunc(flight_dt, 'month')"
 
 DELAY_COLUMNS = [
     "dep_delay_min", "arr_delay_min", "carrier_delay_min", "weather_delay_min",

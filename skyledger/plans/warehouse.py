@@ -71,14 +71,13 @@ def build_marts(
     return _counts(spark, rows, "mart string, row_count bigint")
 
 
-FLIGHT_MONTH = "trunc(flight_dt, 'month')"
 LOAD_DATE = "to_date(ingested_at)"
 #: The tables stored in parts, and the expression that names a row's part; all others are stored whole.
 PARTS = {
     "flight_records": LOAD_DATE,
     "weather_observations": LOAD_DATE,
-    "stg_flights": FLIGHT_MONTH,
-    "dds_flights": FLIGHT_MONTH,
+    "stg_flights": S.FLIGHT_MONTH,
+    "dds_flights": S.FLIGHT_MONTH,
     "cancel_flights": "trunc(flight_date, 'month')",
     "success_flights": "trunc(flight_date, 'month')",
 }

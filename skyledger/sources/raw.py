@@ -63,7 +63,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
+    """Spread a scan that would leave most of the cluster's cores idle.
 
     A Parquet row group is never split, so a table delivered as a few large
     row groups would run its text cleaning (regular expressions over every
@@ -71,7 +71,7 @@ def spread(df: DataFrame) -> DataFrame:
     yield enough partitions; for those this is a no-op.
     """
     want = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+    return df.repartition(want) if 2 * df.rdd.getNumPartitions() < want else df
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

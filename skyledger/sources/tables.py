@@ -94,6 +94,11 @@ def read_parts(spark: SparkSession, path: str, parts: list) -> DataFrame:
     return spark.read.parquet(path).where(among(F.col(PART), parts)).drop(PART)
 
 
+def values_of(df: DataFrame, part: str) -> list:
+    """The distinct values of a part expression: a calendar's worth, however many rows there are."""
+    return [r[0] for r in df.select(F.expr(part)).distinct().collect()]
+
+
 def among(column: Column, values: list) -> Column:
     """Whether ``column`` is one of ``values``; None among them stands for NULL."""
     known = F.coalesce(column.isin([v for v in values if v is not None]), F.lit(False))
