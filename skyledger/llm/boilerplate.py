@@ -2,7 +2,8 @@
 
 For every host, the share of its pages that contain a line is compared with
 ``max_share``; lines above it are menus, footers and notices, and are cut from
-the host's pages.
+the host's pages.  A group of near copies counts as one page, so a document
+does not lose its text for having been copied.
 """
 
 from __future__ import annotations
@@ -10,8 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.llm.near_duplicates import near_duplicates
 from skyledger.session import scratch_dir
 
+#: A character of a word, as the search for near copies sees words.
+WORD_CHARACTER = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+
 
 def _line_key(line: Column) -> Column:
     return F.xxhash64(F.btrim(line, F.lit(" \t\r")))
@@ -20,17 +25,22 @@ def _line_key(line: Column) -> Column:
 def common_lines(docs: DataFrame, host: str, max_share: float, min_pages: int) -> DataFrame:
     """(host, common): keys of the lines on more than ``max_share`` of a host's pages.
 
-    Exact copies of a page count as one page.  A host has at most
-    (mean lines per page / max_share) such lines, so the arrays stay short
-    whatever the number of pages.
+    Near copies of a page count as one page, with the lines of all of them.  A
+    host has at most (mean lines per page / max_share) such lines, so the
+    arrays stay short whatever the number of pages.
     """
     spark, path = docs.sparkSession, scratch_dir(docs.sparkSession, "line-counts")
     lines = F.filter(F.split("text", "\n"), lambda x: F.btrim(x, F.lit(" \t\r")) != "")
-    pages = docs.select(F.col(host).alias("host"), F.xxhash64("text").alias("page"), F.array_distinct(F.transform(lines, _line_key)).alias("keys"))
-    pages = pages.groupBy("host", "page").agg(F.any_value("keys").alias("keys"))
+    pages = docs.select(
+        F.col("doc_id").cast("long"), F.col(host).alias("host"), F.array_distinct(F.transform(lines, _line_key)).alias("keys"),
+        F.when(~F.coalesce(F.col("text").rlike(WORD_CHARACTER), F.lit(False)), F.xxhash64("text")).alias("wordless"))
+    # Texts without words are in no group of near copies; equal ones are one page.
+    pages = pages.join(near_duplicates(docs).select("doc_id", "class_id"), "doc_id").withColumn("page", F.coalesce("wordless", "class_id"))
     # A null key stands for the page itself, so its count is the host's number of pages.
-    counts = pages.select("host", F.explode(F.array_append(F.coalesce("keys", F.array().cast("array<bigint>")), F.lit(None).cast("long"))).alias("key"))
-    counts.groupBy("host", "key").agg(F.count("*").alias("n")).where(f"key is null or n >= {int(min_pages)}").write.parquet(path)
+    seen = pages.select("host", "page", F.explode(F.array_append(F.coalesce("keys", F.array().cast("array<bigint>")), F.lit(None).cast("long"))).alias("key"))
+    seen.distinct().write.parquet(f"{path}-seen")
+    counts = spark.read.parquet(f"{path}-seen").groupBy("host", "key").agg(F.count("*").alias("n"))
+    counts.where(f"key is null or n >= {int(min_pages)}").write.parquet(path)
     counts = spark.read.parquet(path)
     total = counts.where("key is null").select(F.col("host").alias("of"), F.col("n").alias("pages"))
     common = counts.where("key is not null").join(total, F.col("host").eqNullSafe(F.col("of"))).where(F.col("n") > max_share * F.col("pages"))
@@ -38,21 +48,20 @@ def common_lines(docs: DataFrame, host: str, max_share: float, min_pages: int) -
     return spark.read.parquet(f"{path}-common")
 
 
-def drop_common_lines(docs: DataFrame, host: str = "source", max_share: float = 0.05, min_pages: int = 3, max_loss: float = 0.5) -> DataFrame:
+def drop_common_lines(docs: DataFrame, host: str = "source", max_share: float = 0.05, min_pages: int = 3) -> DataFrame:
     """``docs`` with the common lines of each page's host cut from ``text``, and ``lines_dropped``.
 
-    A page that would lose more than ``max_loss`` of its characters is left
-    whole: it is a near copy of other pages, not a page with a menu.  Pages
-    without a host form a host of their own.  Null and empty texts stay as
-    they are.  An earlier column ``lines_dropped`` is replaced.
+    ``docs`` needs doc_id, text and the host's column.  Common lines go
+    whatever share of a page they make up; a page of nothing else becomes an
+    empty text.  Pages without a host form a host of their own.  Null and empty
+    texts stay as they are.  An earlier column ``lines_dropped`` is replaced.
     """
     columns = [c for c in docs.columns if c.lower() != "lines_dropped"]
     common = common_lines(docs, host, max_share, min_pages).select(F.col("host").alias("_host"), F.col("common").alias("_common"))
     kept = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("_common", _line_key(x)))
     rows = docs.select(*columns).join(common, F.col(host).eqNullSafe(F.col("_host")), "left")
-    rows = rows.withColumn("_kept", F.when(F.col("_common").isNotNull(), F.array_join(kept, "\n")))
-    cut = F.col("_kept").isNotNull() & (F.length("_kept") < F.length("text")) & (F.length("_kept") >= (1 - max_loss) * F.length("text"))
-    lines = lambda c: F.regexp_count(F.col(c), F.lit("\n")) + 1
-    return rows.select(
-        *(F.when(cut, F.col("_kept")).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c) for c in columns),
-        F.when(cut, lines("text") - lines("_kept")).otherwise(0).cast("long").alias("lines_dropped"))
+    rows = rows.withColumn("_kept", F.when(F.col("_common").isNotNull(), kept))
+    dropped = F.coalesce(F.regexp_count("text", F.lit("\n")) + 1 - F.size("_kept"), F.lit(0))
+    return rows.withColumn("_dropped", F.when(F.col("_kept").isNotNull(), dropped).otherwise(0).cast("long")).select(
+        *(F.when(F.col("_dropped") > 0, F.array_join("_kept", "\n")).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c) for c in columns),
+        F.col("_dropped").alias("lines_dropped"))

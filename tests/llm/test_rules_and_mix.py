@@ -57,6 +57,21 @@ def test_common_lines_go_and_copies_stay(make_docs, prose, odd_texts):
     assert len(got) == len(texts)
 
 
+def test_common_lines_go_from_pages_of_little_else(make_docs, prose):
+    notice = prose(12, 7)
+    pages = [f"{notice}\n{prose(4 if s % 2 else 40, s)}" for s in range(20)] + [notice]
+    got = {r.doc_id: r for r in drop_common_lines(make_docs(pages)).collect()}
+    assert [got[i].text for i in range(21)] == [prose(4 if s % 2 else 40, s) for s in range(20)] + [""]
+    assert all(r.lines_dropped == 1 for r in got.values())
+
+
+def test_near_copies_count_as_one_page(make_docs, prose):
+    shared = "\n".join(prose(40, s) for s in range(5))
+    texts = [f"{shared}\n{prose(3, 100 + s)}" for s in range(20)] + [prose(40, 200 + s) for s in range(20)] + ["***\n---"] * 20
+    got = drop_common_lines(make_docs(texts)).collect()
+    assert all(r.text == texts[r.doc_id] and r.lines_dropped == 0 for r in got) and len(got) == 60
+
+
 def test_targets_share_all_words_up_to_a_limit():
     assert mixing.targets([100, 100, 100], [1, 2, 3], 3) == pytest.approx([50, 100, 150])
     assert mixing.targets([10, 1000, 0], [1, 1, 5], 3) == pytest.approx([30, 980, 0])
