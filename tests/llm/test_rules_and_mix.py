@@ -65,6 +65,16 @@ def test_common_lines_go_from_pages_of_little_else(make_docs, prose):
     assert all(r.lines_dropped == 1 for r in got.values())
 
 
+def test_long_lines_go_at_a_lower_share(make_docs, prose):
+    spread, local, short = prose(51, 1), prose(60, 2), prose(50, 3)
+    own = [prose(70, 100 + s) for s in range(600)]
+    extra = lambda s: spread if s % 50 == 0 else local if s % 40 == 1 else short if s % 50 == 2 else None
+    texts = [f"{extra(s)}\n{own[s]}" if extra(s) else own[s] for s in range(600)]
+    sources = ["a" if s % 40 == 1 else f"s{s // 50}" if s % 50 == 0 else "a" for s in range(600)]  # ``spread`` is once in each of 12 sources
+    for r in drop_common_lines(make_docs(texts, sources=sources)).where("doc_id % 50 in (0, 2) or doc_id % 40 = 1").collect():
+        assert r.text == (texts[r.doc_id] if extra(r.doc_id) == short else own[r.doc_id])
+
+
 def test_near_copies_count_as_one_page(make_docs, prose):
     shared = "\n".join(prose(40, s) for s in range(5))
     texts = [f"{shared}\n{prose(3, 100 + s)}" for s in range(20)] + [prose(40, 200 + s) for s in range(20)] + ["***\n---"] * 20
