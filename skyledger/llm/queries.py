@@ -6,11 +6,15 @@ or ``labels.parquet``.  Each applies one operator to the whole table.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import boilerplate, contamination, importance, language, licenses, mixing, near_duplicates, pii, quality, toxicity
+from skyledger.llm import alignment, boilerplate, contamination, importance, infill, language, licenses, mixing, near_duplicates, pieces, pii, quality, toxicity
 from skyledger.llm.sample import fold, sample_by_label
+from skyledger.session import scratch_dir
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -95,3 +99,34 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), _sha256(F.concat_ws(",", "items")).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"), F.size("near_items").cast("long").alias("n_near_items"))
+
+
+def infilled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document cut by lines and reordered for learning to fill in the middle, with digests of the result and of the text restored from it."""
+    found = infill.fill_in_middle(read(spark, data_dir, "documents"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", _sha256(F.col("output")).alias("output_sha256"),
+                        _sha256(infill.restored_text(F.col("output"), F.col("form"))).alias("restored_sha256"))
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> Path:
+    """A vocabulary file in ``folder``, which TOKENIZER_DIR names unless given."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary correspond in every document, and how common its links are."""
+    model = tokenizer_file("piece_bpe_32k.model", tokenizers).read_bytes()
+    aligned = alignment.align_tokens(read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizers).read_text("utf-8"), model)
+    path = scratch_dir(spark, "aligned")
+    digest = F.when(F.col("n_a") > 0, _sha256(F.col("groups"))).otherwise("")
+    aligned.withColumn("groups_sha256", digest).drop("groups").write.option("compression", "zstd").parquet(path)
+    found = alignment.link_strengths(spark.read.parquet(path), len(pieces.piece_encoder(model).bytes))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def encoded_pieces(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of every document's SentencePiece ids, and of the text decoded from them."""
+    model = tokenizer_file("piece_bpe_32k.model", tokenizers).read_bytes()
+    found = pieces.decode_pieces(pieces.encode_pieces(read(spark, data_dir, "documents"), model).select("doc_id", "ids"), model)
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), _sha256(ids).alias("ids_sha256"), _sha256(F.col("decoded")).alias("decoded_sha256"))
