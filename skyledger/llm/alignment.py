@@ -8,9 +8,9 @@ groups, and every stretch between two ends belongs to one pair of tokens.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache
-from itertools import accumulate, chain
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from skyledger.llm.pieces import piece_encoder
+from skyledger.llm.infill import WideCharacters
+from skyledger.llm.pieces import PieceEncoder, piece_encoder
 from skyledger.llm.stretches import Located, Memory, can_cut, stretches
 from skyledger.llm.text import chunks
 
@@ -44,35 +45,43 @@ class ByteLevelEncoder:
         known, names = byte_characters(), {i: n for n, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
         self.bytes = [bytes(known[c] for c in names.get(i, "") if c in known) for i in range(max(names) + 1)]
         self.cut = can_cut(b.decode("latin-1") for b in self.bytes)
-        self.remember = Memory(self.encode)
+        self.width = np.array([len(b) for b in self.bytes], np.int64)
 
     def encode(self, texts: list[str]) -> Located:
+        """Ids and ends of all texts' tokens; the characters covered give the ends, save where tokens split a character."""
         found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        ids, ends = [f.ids for f in found], [f.offsets for f in found]
-        for i, text in enumerate(texts):
-            ends[i] = [stop for _, stop in ends[i]] if text.isascii() else self._byte_ends(text, ids[i], ends[i])
+        ids = [f.ids for f in found]
         counts = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = lambda lists: np.fromiter(chain.from_iterable(lists), np.int64, counts.sum())
-        return Located(flat(ids).astype(np.int32), flat(ends), counts)
-
-    def _byte_ends(self, text: str, ids: list[int], spans: list[tuple[int, int]]) -> list[int]:
-        upto, ends = [0, *accumulate(map(len, map(str.encode, text)))], [0]
-        for i, (token, (_, stop)) in enumerate(zip(ids, spans)):
-            split = i + 1 < len(ids) and spans[i + 1][0] < stop  # the next token holds the rest of this one's last character
-            ends.append(ends[-1] + len(self.bytes[token]) if split else upto[stop])
-        return ends[1:]
+        ids = np.fromiter(chain.from_iterable(ids), np.int32, counts.sum())
+        spans = np.fromiter(chain.from_iterable(chain.from_iterable(f.offsets for f in found)), np.int64, 2 * len(ids))
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        start, stop = spans.reshape(-1, 2).T + np.repeat(np.cumsum(sizes) - sizes, counts)
+        wide = WideCharacters.of(np.frombuffer("".join(texts).encode(), np.uint8))
+        ends = wide.to_byte(stop)
+        split = np.append(start[1:] < stop[:-1], False) if len(ids) else np.zeros(0, bool)
+        whole = np.maximum.accumulate(np.where(split, -1, np.arange(len(ids))))  # the last token before that ends with its character
+        total = np.cumsum(self.width[ids])
+        ends = np.where(split, total + np.where(whole >= 0, ends[whole] - total[whole], 0), ends) if len(ids) else ends
+        return Located(ids, ends - np.repeat(wide.to_byte(np.cumsum(sizes) - sizes), counts), counts)
+
+
+def faithful(encode: Callable[[list[str]], Located], tokens: list[bytes], texts: list[str]) -> Located:
+    """As ``encode``, but texts that their tokens do not stand for byte by byte have none."""
+    found = encode(texts)
+    sizes = np.fromiter((len(t.encode()) for t in texts), np.int64, len(texts))
+    covered = (found.counts > 0).all() and (found.ends[np.cumsum(found.counts) - 1] == sizes).all()
+    if covered and b"".join(map(tokens.__getitem__, found.ids.tolist())) == "".join(texts).encode():
+        return found
+    first, ids = np.concatenate([[0], np.cumsum(found.counts)]).tolist(), found.ids.tolist()
+    good = np.fromiter((b"".join(map(tokens.__getitem__, ids[i:j])) == t.encode() for i, j, t in zip(first, first[1:], texts)), bool, len(texts))
+    return _kept(found, good)
 
 
 @lru_cache(maxsize=2)
-def byte_level_encoder(vocabulary: str) -> ByteLevelEncoder:
-    """One encoder per vocabulary and Python worker."""
-    return ByteLevelEncoder(vocabulary)
-
-
-def _faithful(tokens: list[bytes], found: Located, first: np.ndarray, texts: list[bytes]) -> np.ndarray:
-    """Whether each text's tokens stand for exactly its bytes."""
-    ids = found.ids.tolist()
-    return np.array([b"".join(map(tokens.__getitem__, ids[i:j])) == t for i, j, t in zip(first, first[1:], texts)], bool)
+def _encoders(vocabulary: str, model: bytes) -> tuple[ByteLevelEncoder, PieceEncoder, Memory]:
+    """Both encoders and what they found lately; one set per Python worker."""
+    a, b = ByteLevelEncoder(vocabulary), piece_encoder(model)
+    return a, b, Memory(partial(faithful, a.encode, a.bytes), partial(faithful, b.locate, b.bytes))
 
 
 def _kept(found: Located, rows: np.ndarray) -> Located:
@@ -86,46 +95,41 @@ def _numerals(n: int) -> np.ndarray:
     return np.array([[f"{mark}{i}" for i in range(n)] for mark in ",;|"], object)
 
 
-def _group_texts(a: Located, b: Located, group_a: np.ndarray, group_b: np.ndarray) -> list[str]:
-    """Every row's groups, such as ``1,2|3;4|5``."""
+def _group_texts(a: Located, b: Located, group_a: np.ndarray, group_b: np.ndarray, a_upto: np.ndarray, b_upto: np.ndarray) -> list[str]:
+    """Every row's groups, such as ``1,2|3;4|5``; ``a_upto[g]`` and ``b_upto[g]`` tokens lie in groups before g."""
     opens = lambda group: np.diff(group, prepend=-1) > 0
     names = _numerals(int(max(a.ids.max(initial=0), b.ids.max(initial=0))) // 50_000 * 50_000 + 50_000)
     cells = np.empty(len(a.ids) + len(b.ids), object)
-    cells[np.arange(len(a.ids)) + np.searchsorted(group_b, group_a)] = names[opens(group_a).astype(int), a.ids]
-    cells[np.arange(len(b.ids)) + np.searchsorted(group_a, group_b, side="right")] = names[2 * opens(group_b), b.ids]
+    cells[np.arange(len(a.ids)) + b_upto[group_a]] = names[opens(group_a).astype(int), a.ids]
+    cells[np.arange(len(b.ids)) + a_upto[group_b + 1]] = names[2 * opens(group_b), b.ids]
     at = np.concatenate([[0], np.cumsum(a.counts + b.counts)]).tolist()
     cells = cells.tolist()
     return ["".join(cells[i:j])[1:] for i, j in zip(at, at[1:])]
 
 
 def _align(vocabulary: Broadcast, model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    left, right = byte_level_encoder(vocabulary.value), piece_encoder(model.value)
-    if right.remember.encode != right.locate:
-        right.remember = Memory(right.locate)
-    cut, task = left.cut and right.cut, TaskContext.get()
+    left, right, remember = _encoders(vocabulary.value, model.value)
+    task, most = TaskContext.get(), len(left.bytes) * len(right.bytes)
     for number, part in enumerate(chunks(batches)):
         texts = pc.fill_null(part.column("text"), "")
         texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
-        s = stretches(texts, cut)
-        (a, first_a), (b, first_b) = left.remember(s), right.remember(s)
-        data = texts.cast(pa.binary()).to_pylist()
-        good = _faithful(left.bytes, a, first_a, data) & _faithful(right.bytes, b, first_b, data)
-        a, b = _kept(a, good), _kept(b, good)
-        upto = np.concatenate([[0], np.cumsum([len(d) for d in data])])
-        by_a, by_b = np.zeros((2, upto[-1] + 1), bool)
+        (a, whole_a), (b, whole_b) = remember(stretches(texts, left.cut and right.cut))
+        a, b = _kept(a, whole_a & whole_b), _kept(b, whole_a & whole_b)
+        rows = np.concatenate([[0], np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64))])
+        by_a, by_b = np.zeros((2, rows[-1] + 1), bool)
         by_a[a.ends] = by_b[b.ends] = True
-        shared, ends = np.flatnonzero(by_a & by_b), np.flatnonzero(by_a | by_b)
-        group_a, group_b = np.searchsorted(shared, a.ends), np.searchsorted(shared, b.ends)
-        pair = a.ids[np.searchsorted(a.ends, ends)].astype(np.int64) * len(right.bytes) + b.ids[np.searchsorted(b.ends, ends)]
-        row = np.searchsorted(upto, ends) - 1
-        most = len(left.bytes) * len(right.bytes)
-        cell, times = np.unique(row * most + pair, return_counts=True)
-        pair_row, pair = np.divmod(cell, most)
-        lists = pa.array(np.searchsorted(pair_row, np.arange(part.num_rows + 1)).astype(np.int32))
-        per_row = lambda at: np.bincount(np.searchsorted(upto, at) - 1, minlength=part.num_rows).astype(np.int64)
+        # How many tokens, groups and links end up to each byte.
+        n_a, n_b, n_both, n_any = (np.cumsum(by) for by in (by_a, by_b, by_a & by_b, by_a | by_b))
+        ends, shared = np.flatnonzero(by_a | by_b), np.flatnonzero(by_a & by_b)
+        groups = _group_texts(a, b, n_both[a.ends - 1], n_both[b.ends - 1], *(np.concatenate([[0], n[shared]]) for n in (n_a, n_b)))
+        pair = a.ids[n_a[ends - 1]].astype(np.int64) * len(right.bytes) + b.ids[n_b[ends - 1]]
+        n_groups, n_links = np.diff(n_both[rows]), np.diff(n_any[rows])
+        cell, times = np.unique(np.repeat(np.arange(part.num_rows), n_links) * most + pair, return_counts=True)
+        row, pair = np.divmod(cell, most)
+        lists = pa.array(np.searchsorted(row, np.arange(part.num_rows + 1)).astype(np.int32))
+        block = np.full(part.num_rows, ((task.partitionId() if task else 0) << 33) + number)
         yield pa.RecordBatch.from_arrays(
-            [part.column("doc_id"), pa.array(np.full(part.num_rows, ((task.partitionId() if task else 0) << 33) + number)),
-             *map(pa.array, (a.counts, b.counts, per_row(shared), per_row(ends))), pa.array(_group_texts(a, b, group_a, group_b), pa.string()),
+            [part.column("doc_id"), *map(pa.array, (block, a.counts, b.counts, n_groups, n_links)), pa.array(groups, pa.string()),
              pa.ListArray.from_arrays(lists, pa.array(pair)), pa.ListArray.from_arrays(lists, pa.array(times.astype(np.int32)))],
             names=["doc_id", "block", "n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times"])
 

@@ -83,7 +83,8 @@ def _encode(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         if encoder.cut:
             texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(encoder.lead, texts, ""))
         s = stretches(texts, encoder.cut)
-        found, first = encoder.remember(s)
+        found = encoder.remember(s)[0][0]
+        first = np.concatenate([[0], np.cumsum(found.counts)])
         ends = found.ends - np.repeat(s.begin[s.first[:-1]], np.diff(first)) - (len(encoder.lead) if encoder.cut else 0)
         offsets = pa.array(first.astype(np.int32))
         yield pa.RecordBatch.from_arrays(
