@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 from skyledger.llm.infill import WideCharacters
 from skyledger.llm.pieces import PieceEncoder, piece_encoder
 from skyledger.llm.stretches import Located, Memory, can_cut, stretches
-from skyledger.llm.text import chunks
+from skyledger.llm.text import CHUNK_BYTES, chunks
 
 #: Bytes that a byte-level vocabulary writes as the character of the same number; the others follow from character 256 on.
 _PLAIN = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -110,7 +110,7 @@ def _group_texts(a: Located, b: Located, group_a: np.ndarray, group_b: np.ndarra
 def _align(vocabulary: Broadcast, model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     left, right, remember = _encoders(vocabulary.value, model.value)
     task, most = TaskContext.get(), len(left.bytes) * len(right.bytes)
-    for number, part in enumerate(chunks(batches)):
+    for number, part in enumerate(chunks(batches, limit=CHUNK_BYTES // 2)):
         texts = pc.fill_null(part.column("text"), "")
         texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
         (a, whole_a), (b, whole_b) = remember(stretches(texts, left.cut and right.cut))

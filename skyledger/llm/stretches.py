@@ -74,7 +74,7 @@ def ends_by_width(width: np.ndarray, counts: np.ndarray) -> np.ndarray:
 class Memory:
     """The tokens that each of ``encoders`` found in the stretches met lately; all are forgotten when they grow too many."""
 
-    def __init__(self, *encoders: Callable[[list[str]], Located], most: int = 400_000, most_tokens: int = 4_000_000):
+    def __init__(self, *encoders: Callable[[list[str]], Located], most: int = 300_000, most_tokens: int = 4_000_000):
         self.encoders, self.most, self.most_tokens = encoders, most, most_tokens
         self._forget()
 
