@@ -74,7 +74,17 @@ class Layers:
 
     @property
     def weather(self) -> DataFrame:
-        return self._get("weather", lambda: M.dds_weather(self.stg_weather, self.airports))
+        return self._get("weather", lambda: M.dds_weather(self.stored_weather, self.airports))
+
+    @property
+    def stored_weather(self) -> DataFrame:
+        """Staged weather, written once: the history reads it for the reports and for what follows them."""
+        def stored() -> DataFrame:
+            path = scratch_dir(self.spark, "stg-weather")
+            self.stg_weather.write.parquet(path)
+            return self.spark.read.parquet(path)
+
+        return self._get("stored_weather", stored)
 
 
 # ------------------------------------------------------------------ layers

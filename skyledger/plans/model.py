@@ -149,7 +149,7 @@ def cancelled_flights(fact: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------- weather
 
 
-def _station_airports(airports: DataFrame) -> DataFrame:
+def station_airports(airports: DataFrame) -> DataFrame:
     return small_side(
         airports.where(F.col("airport_icao_code").isNotNull()).select(
             "airport_rk", F.col("airport_icao_code").alias("_icao")
@@ -160,7 +160,7 @@ def _station_airports(airports: DataFrame) -> DataFrame:
 def dds_weather(stg: DataFrame, airports: DataFrame) -> DataFrame:
     """Weather history: each observation valid until the next one of its airport."""
     joined = stg.join(
-        _station_airports(airports), F.col("airport_icao_code") == F.col("_icao")
+        station_airports(airports), F.col("airport_icao_code") == F.col("_icao")
     ).select("airport_rk", *[c for c in STG_WEATHER_COLUMNS if c != "airport_icao_code"])
     hist = next_in_sequence(joined, ["airport_rk"], "local_time", "valid_to")
     return hist.select(
@@ -174,7 +174,7 @@ def dds_weather(stg: DataFrame, airports: DataFrame) -> DataFrame:
 def unmatched_stations(stg: DataFrame, airports: DataFrame) -> DataFrame:
     """Stations of staged weather that no airport of the dimension carries."""
     return (
-        stg.join(_station_airports(airports), F.col("airport_icao_code") == F.col("_icao"), "left_anti")
+        stg.join(station_airports(airports), F.col("airport_icao_code") == F.col("_icao"), "left_anti")
         .groupBy("airport_icao_code")
         .agg(F.count("*").alias("observation_count"))
     )

@@ -3,7 +3,7 @@
 The dashboard tool queries a SQL database.  Reads are split into
 ``num_partitions`` range queries on a numeric column, so a large layer table
 is fetched by many tasks in parallel; writes go out in batches from every
-partition, with the number of concurrent connections capped by coalescing.
+partition, with the number of concurrent connections capped by dealing the rows out anew.
 """
 
 from __future__ import annotations
@@ -41,5 +41,5 @@ def write_mart(
 ) -> None:
     """Write a mart whole; ``mode`` 'errorifexists' (default) or 'overwrite'."""
     props = {**properties, "batchsize": str(batch_size)}
-    out = df.coalesce(max_connections) if df.rdd.getNumPartitions() > max_connections else df
+    out = df.repartition(max_connections) if df.rdd.getNumPartitions() > max_connections else df
     out.write.jdbc(url, table, mode=mode, properties=props)

@@ -9,7 +9,6 @@ gives Spark the column list to prune against.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FLIGHT_TEXT_COLUMNS = [
@@ -89,34 +88,3 @@ def read_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "airport_directory")
-
-
-def read_delivery_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Delivered CSV files (a folder or glob) in the raw layout of table ``name``.
-
-    Every value is read as text with a header line; malformed lines are kept
-    (PERMISSIVE) with NULLs where fields are missing, and padding is kept
-    as delivered.  ``source_file`` is the
-    file each row came from and ``ingested_at`` that file's modification time,
-    so rows of one file share one load time.  The airport directory has its
-    own typed layout and no file columns.
-    """
-    schema = SCHEMAS[name]
-    file_cols = {"source_file", "ingested_at"}
-    body = T.StructType([f for f in schema.fields if f.name not in file_cols])
-    df = (
-        spark.read.schema(body)
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
-    if name == "airport_directory":
-        return df
-    extra = {
-        "source_file": F.col("_metadata.file_path"),
-        "ingested_at": F.col("_metadata.file_modification_time").cast("timestamp_ntz"),
-    }
-    return df.select(*[extra[f.name].alias(f.name) if f.name in extra else F.col(f.name) for f in schema.fields])

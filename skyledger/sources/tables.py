@@ -79,6 +79,17 @@ def replace_parts(df: DataFrame, path: str, part: str) -> None:
     _parted(df, part).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
+def write_parts(df: DataFrame, path: str, part: str) -> None:
+    """Write ``df`` in one folder per value of ``part``, in place of what an interrupted write left there."""
+    _parted(df, part).mode("overwrite").parquet(path)
+
+
+def parts_in(spark: SparkSession, path: str) -> list[str]:
+    """The names of the parts under ``path``."""
+    fs, p, _ = _fs(spark, f"{path.rstrip('/')}/{PART}=*")
+    return [f.getPath().getName().removeprefix(f"{PART}=") for f in fs.globStatus(p)]
+
+
 def _parted(df: DataFrame, part: str) -> DataFrameWriter:
     # Rebalancing gathers a part's rows in few files, and splits a part too large for one task.
     return df.withColumn(PART, F.expr(part)).hint("rebalance", PART).write.partitionBy(PART)

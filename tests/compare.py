@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from collections import Counter
 
 import duckdb
@@ -11,6 +12,11 @@ import duckdb
 RAW_TABLES = ["flight_records", "airport_directory", "weather_observations"]
 
 
+def data_root() -> str:
+    """The folder that holds the scale folders and ``odd``."""
+    return os.environ["TEST_DATA_DIR"]
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in RAW_TABLES:

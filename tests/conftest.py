@@ -10,13 +10,10 @@ import os
 
 import pytest
 
+from compare import data_root
 from skyledger.session import local_session
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     s = local_session("skyledger-tests", cores=4, partitions=8)

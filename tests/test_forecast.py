@@ -6,7 +6,7 @@ import os
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
-from conftest import data_root
+from compare import data_root
 from skyledger import jobs
 
 

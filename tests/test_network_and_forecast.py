@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from conftest import data_root
+from compare import data_root
 from skyledger import jobs
 from skyledger.plans.network import hub_closure_impact
 from skyledger.plans.snow import snow_runs

@@ -1,27 +1,10 @@
-"""Readers: declared layouts, CSV deliveries and scan spreading."""
+"""Readers: declared layouts and scan spreading."""
 
 from __future__ import annotations
 
-from compare import assert_same_rows
 from skyledger.sources import raw
 
 
-def test_csv_delivery_round_trip(spark, odd_dir, tmp_path):
-    flights = raw.read_flights(spark, odd_dir)
-    text = [f.name for f in raw.FLIGHT_SCHEMA.fields if f.name not in ("source_file", "ingested_at")]
-    # Odd rows with quotes, commas and non-ASCII city names survive the trip.
-    (flights.select(*text).write.option("header", True).option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(str(tmp_path / "drop")))
-    back = raw.read_delivery_csv(spark, str(tmp_path / "drop"), "flight_records")
-    assert back.columns == [f.name for f in raw.FLIGHT_SCHEMA.fields]
-    assert back.where("source_file is null or ingested_at is null").count() == 0
-    norm = lambda v: None if v in (None, "") else v  # CSV writes empty text and NULL alike
-    got = [tuple(norm(x) for x in r) for r in back.select(*text).collect()]
-    want = [tuple(norm(x) for x in r) for r in flights.select(*text).collect()]
-    assert_same_rows(got, want)
-
-
 def test_scans_are_spread_over_the_cores(spark, small_dir):
     df = raw.read_flights(spark, small_dir)
     assert df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
