@@ -26,6 +26,7 @@ from skyledger.plans import model as M
 from skyledger.plans import network as N
 from skyledger.plans import snow as SN
 from skyledger.plans import staging as S
+from skyledger.plans import summaries as SM
 from skyledger.plans import traffic_forecast as TF
 from skyledger.session import scratch_dir
 from skyledger.sources.raw import read_airports, read_flights, read_table, read_weather, table_path
@@ -253,6 +254,13 @@ def delay_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.delay_quantiles_approx(Layers(spark, data_dir).flights)
 
 
+def delay_quantiles_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a summary of the delays per airport and month, and answer every period from the summaries."""
+    stored = SM.summary_table(spark, scratch_dir(spark, "summaries"), "delay_sketches")
+    stored.replace(SM.delay_sketches(SM.with_month(Layers(spark, data_dir).flights)), [])
+    return SM.delay_quantiles(stored.read())
+
+
 def delay_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.delay_extremes(Layers(spark, data_dir).flights)
 

@@ -63,6 +63,33 @@ def note_built_from(spark: SparkSession, path: str, digest: str) -> None:
     stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file; readers see it whole or not at all."""
+    fs, p, jvm = _fs(spark, path)
+    unfinished = p.suffix("._writing")
+    stream = fs.create(unfinished, True)
+    stream.write(text.encode())
+    stream.close()
+    if not fs.rename(unfinished, p):
+        raise OSError(f"{path} exists already")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p, jvm = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def latest_text(spark: SparkSession, folder: str) -> tuple[int, str | None]:
+    """The highest number among the files ``1``, ``2``, ... of a folder, and that file's text; 0 and None without any."""
+    fs, p, _ = _fs(spark, folder)
+    numbers = [int(f.getPath().getName()) for f in (fs.listStatus(p) if fs.exists(p) else []) if f.getPath().getName().isdigit()]
+    return (max(numbers), read_text(spark, f"{folder}/{max(numbers)}")) if numbers else (0, None)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", part: str | None = None) -> None:
     """Write ``df`` whole as Parquet at ``path`` (``errorifexists`` or ``overwrite``), in one folder per value of the expression ``part``."""
     if part is None:
