@@ -80,12 +80,19 @@ class Layers:
     @property
     def stored_weather(self) -> DataFrame:
         """Staged weather, written once: the history reads it for the reports and for what follows them."""
-        def stored() -> DataFrame:
-            path = scratch_dir(self.spark, "stg-weather")
-            self.stg_weather.write.parquet(path)
-            return self.spark.read.parquet(path)
+        return self._get("stored_weather", lambda: self._stored(self.stg_weather))
 
-        return self._get("stored_weather", stored)
+    def _stored(self, df: DataFrame) -> DataFrame:
+        path = scratch_dir(self.spark, "stg-weather")
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
+    def weather_at(self, codes: list[str]) -> DataFrame:
+        """The history of a few airports; reports of other stations are dropped before they are staged."""
+        airports = self.airports.where(self.airports.airport_iata_code.isin(codes))
+        stations = [r[0] for r in airports.select("airport_icao_code").where("airport_icao_code is not null").collect()]
+        reports = self.raw_weather.where(S.station_code().isin(stations))
+        return M.dds_weather(self._stored(S.stg_weather(reports)), airports)
 
 
 # ------------------------------------------------------------------ layers
@@ -159,12 +166,12 @@ def dep_arr_report_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cancellation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     L = Layers(spark, data_dir)
-    return MT.cancellation_report(L.flights, L.airports, L.weather)
+    return MT.cancellation_report(L.flights, L.airports, L.weather_at(MT.STUDY_AIRPORTS))
 
 
 def cancellation_report_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     L = Layers(spark, data_dir)
-    return MT.cancellation_report_asof(L.flights, L.airports, L.weather)
+    return MT.cancellation_report_asof(L.flights, L.airports, L.weather_at(MT.STUDY_AIRPORTS))
 
 
 def weather_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -380,8 +387,10 @@ def build_warehouse(spark: SparkSession, data_dir: str, out_root: str | None = N
 
 
 def publish_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
-    L = Layers(spark, data_dir)
-    return W.publish_datasets(L.flights, L.airports, L.weather)
+    """Build a warehouse and publish the datasets over its stored tables."""
+    root = scratch_dir(spark, "warehouse")
+    build_warehouse(spark, data_dir, root)
+    return W.publish_datasets(spark, root)
 
 
 def merge_flight_revisions(spark: SparkSession, data_dir: str, n_batches: int = 4) -> DataFrame:

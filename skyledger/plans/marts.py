@@ -8,6 +8,8 @@ airport's flights spread over as many tasks as it has hours.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -173,12 +175,15 @@ def _pair_by_hour(flights: DataFrame, hourly: DataFrame, at: str) -> DataFrame:
     return f.join(hourly, (F.col("_ork") == F.col("_wrk")) & (F.col("_join_hour") == F.col("_whour")), "left")
 
 
-def _weather_in_force(flights: DataFrame, airports: DataFrame, weather: DataFrame, at: Column) -> DataFrame:
+def _weather_in_force(flights: DataFrame, airports: DataFrame, weather: DataFrame, at: Column, max_age: dt.timedelta | None = None) -> DataFrame:
     w = weather.select(
         "airport_rk", "valid_from", "valid_to",
         F.col("local_time").alias("weather_time"),
         *[F.col(k).alias(v) for k, v in WEATHER_OUT.items()],
     )
+    if max_age is not None:
+        expiry = F.col("valid_from") + F.lit(max_age) + F.expr("interval 1 microsecond")
+        w = w.withColumn("valid_to", F.least("valid_to", expiry))
     # The open versions are at most one per airport of the dimension.
     return interval_join(
         flights, w, "_ork", "airport_rk", at, "valid_from", "valid_to",
@@ -186,11 +191,11 @@ def _weather_in_force(flights: DataFrame, airports: DataFrame, weather: DataFram
     )
 
 
-def weather_flights_asof(fact: DataFrame, airports: DataFrame, weather: DataFrame) -> DataFrame:
-    """Every flight once, with the origin report in force at its departure."""
+def weather_flights_asof(fact: DataFrame, airports: DataFrame, weather: DataFrame, max_age: dt.timedelta | None = None) -> DataFrame:
+    """Every flight once, with the origin report in force at its departure, unless that is older than ``max_age``."""
     f = _origin_rk(fact, airports).withColumn("flight_dttm_local", flight_dttm_local())
     at = at_clock("flight_dt", F.coalesce(F.col("actual_dep_tm"), F.col("sched_dep_tm")))
-    j = _weather_in_force(f, airports, weather, at)
+    j = _weather_in_force(f, airports, weather, at, max_age)
     return j.select(*DDS_FLIGHT_COLUMNS, "flight_dttm_local", "weather_time", *WEATHER_OUT.values())
 
 

@@ -149,42 +149,32 @@ def build_warehouse(
     return _counts(spark, rows, "layer string, table_name string, row_count bigint")
 
 
-DATASET_LAYERS = {
-    "airport": "dds",
-    "flights": "dds",
-    "weather": "dds",
-    "cancel_flights": "dm",
-    "cancellation_report": "dm",
-    "dep_arr_report": "dm",
-    "successful_flights": "dm",
-    "airport_x_weather": "join",
-    "flight_x_airport": "join",
+#: The datasets of the dashboard: their layer, and the stored table that each shows.
+DATASETS = {
+    "airport": ("dds", "dds_airport"),
+    "flights": ("dds", "dds_flights"),
+    "weather": ("dds", "dds_weather"),
+    "cancel_flights": ("dm", "cancel_flights"),
+    "cancellation_report": ("dm", "cancellation_report"),
+    "dep_arr_report": ("dm", "dep_arr_report"),
+    "successful_flights": ("dm", "success_flights"),
 }
+JOINED = {"airport_x_weather": ("weather", airport_x_weather), "flight_x_airport": ("flights", flight_x_airport)}
 
 
-def publish_datasets(fact: DataFrame, airports: DataFrame, weather: DataFrame) -> DataFrame:
-    """Register the nine dashboard datasets as views; return their row counts.
+def publish_datasets(spark: SparkSession, out_root: str) -> DataFrame:
+    """Register the nine dashboard datasets as views of the warehouse stored under ``out_root``; return their row counts.
 
-    The counts are one aggregate per view, unioned, so Spark computes them in
-    parallel jobs without moving any rows to the driver.
+    Nothing is computed anew but the two joined views.  The views show the
+    tables as they are now; publish again after a rebuild.
     """
-    spark = fact.sparkSession
-    views = {
-        "airport": airports,
-        "flights": fact,
-        "weather": weather,
-        "cancel_flights": MT.cancel_flights(fact),
-        "cancellation_report": MT.cancellation_report(fact, airports, weather),
-        "dep_arr_report": MT.dep_arr_report(fact, airports),
-        "successful_flights": MT.success_flights(fact),
-        "airport_x_weather": airport_x_weather(weather, airports),
-        "flight_x_airport": flight_x_airport(fact, airports),
-    }
+    for name, (layer, table) in DATASETS.items():
+        tables.read_table(spark, f"{out_root.rstrip('/')}/{layer}/{table}").createOrReplaceTempView(name)
+    for name, (fact, join) in JOINED.items():
+        join(spark.table(fact), spark.table("airport")).createOrReplaceTempView(name)
     counts = None
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-        c = spark.table(name).agg(F.count("*").alias("row_count")).select(
-            F.lit(name).alias("dataset"), F.lit(DATASET_LAYERS[name]).alias("layer"), "row_count"
-        )
-        counts = c if counts is None else counts.unionByName(c)
+    for name in [*DATASETS, *JOINED]:
+        layer = DATASETS.get(name, ("join",))[0]
+        count = spark.table(name).agg(F.count("*").alias("row_count")).select(F.lit(name).alias("dataset"), F.lit(layer).alias("layer"), "row_count")
+        counts = count if counts is None else counts.unionByName(count)
     return counts

@@ -54,6 +54,18 @@ def test_published_datasets_are_nine_views(spark, small_dir):
     assert len(rows) == 9
     for r in rows:
         assert spark.table(r.dataset).count() == r.row_count
+        assert "/flight_records.parquet" not in "".join(spark.table(r.dataset).inputFiles())
+
+
+def test_published_datasets_follow_a_rebuild(spark, small_dir, tmp_path):
+    inputs, root = _inputs(small_dir), str(tmp_path / "wh")
+    W.build_warehouse(spark, inputs, root)
+    before = {r.dataset: r.row_count for r in W.publish_datasets(spark, root).collect()}
+    inputs["flight_records"] = str(tmp_path / "fewer")
+    spark.read.parquet(_inputs(small_dir)["flight_records"]).where("flight_dt like '2024-0%'").write.parquet(inputs["flight_records"])
+    W.build_warehouse(spark, inputs, root)
+    after = {r.dataset: r.row_count for r in W.publish_datasets(spark, root).collect()}
+    assert after["weather"] == before["weather"] and 0 < after["flights"] == after["flight_x_airport"] < before["flights"]
 
 
 def test_changed_input_and_load_time_reach_the_marts(spark, small_dir, tmp_path):
