@@ -23,13 +23,14 @@ from skyledger.plans import incremental as I
 from skyledger.plans import warehouse as W
 from skyledger.plans import marts as MT
 from skyledger.plans import model as M
+from skyledger.plans import nearest_weather as NW
 from skyledger.plans import network as N
 from skyledger.plans import snow as SN
 from skyledger.plans import staging as S
 from skyledger.plans import summaries as SM
 from skyledger.plans import traffic_forecast as TF
 from skyledger.session import scratch_dir
-from skyledger.sources.raw import read_airports, read_flights, read_table, read_weather, table_path
+from skyledger.sources.raw import read_airports, read_flights, read_network_weather, read_table, read_weather, table_path
 
 
 class Layers:
@@ -80,9 +81,9 @@ class Layers:
     @property
     def stored_weather(self) -> DataFrame:
         """Staged weather, written once: the history reads it for the reports and for what follows them."""
-        return self._get("stored_weather", lambda: self._stored(self.stg_weather))
+        return self._get("stored_weather", lambda: self.stored(self.stg_weather))
 
-    def _stored(self, df: DataFrame) -> DataFrame:
+    def stored(self, df: DataFrame) -> DataFrame:
         path = scratch_dir(self.spark, "stg-weather")
         df.write.parquet(path)
         return self.spark.read.parquet(path)
@@ -92,7 +93,7 @@ class Layers:
         airports = self.airports.where(self.airports.airport_iata_code.isin(codes))
         stations = [r[0] for r in airports.select("airport_icao_code").where("airport_icao_code is not null").collect()]
         reports = self.raw_weather.where(S.station_code().isin(stations))
-        return M.dds_weather(self._stored(S.stg_weather(reports)), airports)
+        return M.dds_weather(self.stored(S.stg_weather(reports)), airports)
 
 
 # ------------------------------------------------------------------ layers
@@ -184,6 +185,12 @@ def weather_flights_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     return MT.weather_flights_asof(L.flights, L.airports, L.weather)
 
 
+def weather_flights_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
+    L = Layers(spark, data_dir)
+    reports = L.stored(S.stg_weather(L.raw_weather.unionByName(read_network_weather(spark, data_dir))))
+    return NW.weather_flights_nearest(L.flights, L.airports, L.raw_airports, reports)
+
+
 # --------------------------------------------------------------- dashboard
 
 

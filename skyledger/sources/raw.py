@@ -86,5 +86,10 @@ def read_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "weather_observations"))
 
 
+def read_network_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports of the wider station network, in the layout of the weather reports."""
+    return spread(spark.read.schema(WEATHER_SCHEMA).parquet(table_path(data_dir, "network_observations")))
+
+
 def read_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "airport_directory")
