@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 #: The folder column of tables stored in parts, such as one per month.
 PART = "part"
+#: Tables in parts that have this column are sorted by it within each file, so who reads one airport skips most of every file.
+SORTED_BY = "origin_code"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -119,7 +121,10 @@ def parts_in(spark: SparkSession, path: str) -> list[str]:
 
 def _parted(df: DataFrame, part: str) -> DataFrameWriter:
     # Rebalancing gathers a part's rows in few files, and splits a part too large for one task.
-    return df.withColumn(PART, F.expr(part)).hint("rebalance", PART).write.partitionBy(PART)
+    rows = df.withColumn(PART, F.expr(part)).hint("rebalance", PART)
+    if SORTED_BY not in df.columns:
+        return rows.write.partitionBy(PART)
+    return rows.sortWithinPartitions(PART, SORTED_BY).write.option(f"parquet.bloom.filter.enabled#{SORTED_BY}", "true").partitionBy(PART)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
