@@ -24,6 +24,7 @@ from skyledger.llm.infill import WideCharacters
 from skyledger.llm.pieces import PieceEncoder, piece_encoder
 from skyledger.llm.stretches import Located, Memory, can_cut, stretches
 from skyledger.llm.text import CHUNK_BYTES, chunks
+from skyledger.session import scratch_dir
 
 #: Bytes that a byte-level vocabulary writes as the character of the same number; the others follow from character 256 on.
 _PLAIN = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -176,7 +177,10 @@ def link_strengths(aligned: DataFrame, b_size: int) -> DataFrame:
     pass a stored table.  Counts reach the rows by block: each block asks once
     for every pair it holds, so that no task meets all rows of a common pair.
     """
-    asked = aligned.select("block", F.explode(F.arrays_zip("pairs", "times")).alias("p")).groupBy("block", F.col("p.pairs").alias("pair")).agg(F.sum("p.times").alias("n"))
+    spark, path = aligned.sparkSession, scratch_dir(aligned.sparkSession, "asked")
+    aligned.select("block", F.explode(F.arrays_zip("pairs", "times")).alias("p")).groupBy("block", F.col("p.pairs").alias("pair")).agg(
+        F.sum("p.times").alias("n")).write.parquet(path)
+    asked = spark.read.parquet(path)
     totals = asked.groupBy("pair").agg(F.sum("n").alias("total")).withColumn("b", F.col("pair") % b_size)
     best = totals.groupBy("b").agg(F.max("total").alias("best"))  # at most one row per token of b
     known = asked.select(F.col("block").alias("asking"), "pair").join(totals.join(F.broadcast(best), "b").select("pair", "total", "best"), "pair")
