@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -39,22 +42,40 @@ def test_toxic_texts_are_found_and_others_left_alone(insults, make_docs, odd_tex
     index = toxicity.fit_examples(insults.where("doc_id < 300"))
     got = toxicity.toxicity(insults.where("doc_id >= 300"), index).collect()
     assert all((r.score >= 0.3) == (r.doc_id % 4 == 0) for r in got)
-    assert all(e % 4 == 0 for r in got for e in r.evidence)
+    assert all(e % 4 == 0 for r in got if r.doc_id % 4 == 0 for e in r.evidence)
+    assert all(r.evidence for r in got)
     assert all(0 <= r.score < 0.3 and not r.evidence for r in toxicity.toxicity(make_docs(odd_texts), index).collect())
     assert toxicity.toxicity(insults.limit(3), toxicity.fit_examples(insults.where("false"))).count() == 3
 
 
-def test_block_bounds_never_lose_a_neighbour(insults):
-    index = toxicity.fit_examples(insults, odds=1.0001, support=1)
-    dense = np.zeros((len(index.ids), len(index.terms)))
-    for b in range(index.opens.shape[0]):
-        for t in range(len(index.terms)):
-            i = index.opens[b, t]
-            dense[index.example[i : i + index.sizes[b, t]], t] = index.weight[i : i + index.sizes[b, t]]
-    _, term, weight = toxicity.weighted_terms(words(pa.array(["bad1 bad2 bad2 kan"])), index.terms, index.idf)
-    best, cosine = toxicity.nearest(index, term, weight, 15)
-    every = dense[:, term] @ weight
-    assert np.allclose(cosine, np.sort(every)[::-1][:15]) and np.allclose(every[best], cosine)
+def plain_cosines(examples, text):
+    """Cosines of a text with (text, label) examples, term by term, without an index."""
+    counts = [Counter(t.split()) for t, _ in examples]
+    n = Counter(y for _, y in examples)
+    scale = {}
+    for term in set().union(*counts):
+        seen = Counter(y for c, (_, y) in zip(counts, examples) if term in c)
+        total, strength = sum(seen.values()), 0.0
+        for y in (0, 1):
+            for got, rows in ((seen[y], total), (n[y] - seen[y], len(examples) - total)):
+                strength += 2 * got * math.log(got * len(examples) / (rows * n[y])) if got else 0
+        scale[term] = (math.log((1 + len(examples)) / (1 + total)) + 0.1) * (strength + toxicity.LEAST_STRENGTH)
+    def vector(c):
+        v = {t: (1 + math.log(k)) * scale[t] for t, k in c.items() if t in scale}
+        return {t: x / math.sqrt(sum(y * y for y in v.values())) for t, x in v.items()}
+    query = vector(Counter(text.split()))
+    return [sum(x * query.get(t, 0) for t, x in vector(c).items()) for c in counts]
+
+
+def test_neighbours_equal_a_plain_cosine_search(insults, prose):
+    index = toxicity.fit_examples(insults)
+    examples = [(r.text, r.toxic) for r in insults.orderBy("doc_id").collect()]
+    for text in ("bad1 bad2 bad2 kan", prose(300, 901), prose(5, 902), "bad4 " + prose(40, 903), "unseen"):
+        row, term, weight = toxicity.weighted_terms(words(pa.array([text])), index.terms, index.idf)
+        best, cosine = toxicity.nearest(index, term, weight, 15)
+        every = np.array(plain_cosines(examples, text))
+        assert np.allclose(cosine, np.sort(every[every > 0])[::-1][:15], atol=1e-5)
+        assert np.allclose(every[index.ids[best]], cosine, atol=1e-5)
 
 
 def test_patterns_of_personal_data():
