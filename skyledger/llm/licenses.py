@@ -16,7 +16,7 @@ from skyledger.llm.license_rules import MENTION, NOTICE, RULES, SCORES
 NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Some word that every text a rule can match contains.
-GATE = (r"(?i)licen[cs]e|copyright|rights reserved|public[^a-z]+domain|permission|redistribut|warranty|waived|endorse|advertising|altered|"
+GATE = (r"(?i)licen[cs]e|copyright|rights[^a-z]+reserved|public[^a-z]+domain|permission|redistribut|warranty|waived|endorse|advertising|altered|"
         r"cc[^a-z0-9]+by|cc0|gpl|mpl|cddl|eupl|bsd|wtfpl|cecill|openrail|mulan|mit[^a-z0-9]+(?:no|0)|apache|creative[^a-z]+commons|eclipse|mozilla|boost|perl")
 
 

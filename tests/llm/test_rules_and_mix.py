@@ -46,6 +46,11 @@ def test_licenses_by_priority_and_containment(make_docs, odd_texts):
     assert len(RULES) > 200 and scan_licenses(make_docs(texts).where("false")).count() == 0
 
 
+def test_wrapped_notices_count_like_others(make_docs):
+    plain, wrapped = scan_licenses(make_docs(["Ours. All rights reserved. End", "Ours. All rights\nreserved. End"])).orderBy("doc_id").collect()
+    assert plain.labels and (wrapped.labels, wrapped.score) == (plain.labels, plain.score)
+
+
 def test_common_lines_go_and_copies_stay(make_docs, prose, odd_texts):
     pages = [f"Home News About\n{prose(40, s)}\nContact us" for s in range(20)] + [prose(30, 99)] * 50
     texts = pages + odd_texts
