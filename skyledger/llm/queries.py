@@ -63,8 +63,7 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A draw of the documents that read most like those labelled as good."""
     docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
-    good = sample_by_label(labels.where("quality = 1").select("doc_id", "quality"), "quality", 20_000)
-    return importance.resample(docs, docs.join(F.broadcast(good), "doc_id", "left_semi"))
+    return importance.resample(docs, docs.select("doc_id", "text").join(labels.where("quality = 1"), "doc_id", "left_semi"))
 
 
 def site_lines(spark: SparkSession, data_dir: str) -> DataFrame:
