@@ -134,17 +134,6 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), repeats: i
     return Mix(sources, spark.read.parquet(f"{path}/placed"), spark.read.parquet(f"{path}/draws"))
 
 
-def words_taken(mix: Mix, block_words: int = 128) -> DataFrame:
-    """doc_id, number, size and taken: the words of each document that the mix holds, repeats counted."""
-    times = mix.draws.groupBy("number", "block").agg(F.count("*").alias("times"))
-    stop = F.col("at") + F.col("size")
-    cut = mix.placed.where("size > 0").select("doc_id", "number", "at", "size", F.explode(F.sequence(
-        F.floor(F.col("at") / block_words), F.floor((stop - 1) / block_words))).alias("block"))
-    inside = F.least(stop, (F.col("block") + 1) * block_words) - F.greatest("at", F.col("block") * block_words)
-    taken = cut.join(times, ["number", "block"]).groupBy("doc_id").agg(F.sum(inside * F.col("times")).alias("taken"))
-    return mix.placed.select("doc_id", "number", "size").join(taken, "doc_id", "left").withColumn("taken", F.coalesce("taken", F.lit(0)).cast("long"))
-
-
 _TEXT_WORD = re.compile(r"[^ \t-\r]+")
 
 
@@ -162,7 +151,10 @@ def _pieces(block_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 
 def mixed_blocks(docs: DataFrame, mix: Mix, block_words: int = 128) -> DataFrame:
-    """The mix itself: shard, source, draw, n_words, doc_ids and text, one row per block taken."""
+    """The mix itself, one row per block taken: shard, source, draw, n_words, doc_ids, doc_words and text.
+
+    ``doc_words`` says how many words of the block each of ``doc_ids`` gives.
+    """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(mix.placed.where("size > 0"), "doc_id")
     pieces = texts.select("doc_id", "number", "at", "text").mapInArrow(
         partial(_pieces, block_words), "number int, block long, at long, doc_id long, n int, text string")
@@ -170,4 +162,11 @@ def mixed_blocks(docs: DataFrame, mix: Mix, block_words: int = 128) -> DataFrame
     names = docs.sparkSession.createDataFrame([(s.number, s.name) for s in mix.sources], "number int, source string")
     return mix.draws.join(blocks, ["number", "block"]).join(F.broadcast(names), "number").select(
         "shard", "source", "draw", F.aggregate("pieces", F.lit(0), lambda a, p: a + p["n"]).alias("n_words"),
-        F.col("pieces.doc_id").alias("doc_ids"), F.array_join("pieces.text", " ").alias("text"))
+        F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.n").alias("doc_words"), F.array_join("pieces.text", " ").alias("text"))
+
+
+def words_taken(blocks: DataFrame, mix: Mix) -> DataFrame:
+    """doc_id, number, size and taken: the words of each document that the mixed ``blocks`` hold, repeats counted."""
+    parts = blocks.select(F.explode(F.arrays_zip("doc_ids", "doc_words")).alias("part")).select("part.*")
+    taken = parts.groupBy(F.col("doc_ids").alias("doc_id")).agg(F.sum("doc_words").alias("taken"))
+    return mix.placed.select("doc_id", "number", "size").join(taken, "doc_id", "left").withColumn("taken", F.coalesce("taken", F.lit(0)).cast("long"))

@@ -27,9 +27,10 @@ def _sha256(text: Column) -> Column:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix of the sources by weight takes."""
-    mix = mixing.plan_mix(read(spark, data_dir, "documents"))
+    docs = read(spark, data_dir, "documents")
+    mix = mixing.plan_mix(docs)
     sources = spark.createDataFrame([(s.number, s.words, s.target) for s in mix.sources], "number int, source_size long, target double")
-    return mixing.words_taken(mix).join(F.broadcast(sources), "number").select("doc_id", "size", "source_size", "target", "taken")
+    return mixing.words_taken(mixing.mixed_blocks(docs, mix), mix).join(F.broadcast(sources), "number").select("doc_id", "size", "source_size", "target", "taken")
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

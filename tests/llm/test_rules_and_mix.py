@@ -104,18 +104,22 @@ def test_mix_takes_targets_and_keeps_the_words(make_docs, prose, odd_texts):
     sources = [f"s{i % 3}" for i in range(150)] + [None] * len(odd_texts)
     docs = make_docs(texts, sources=sources)
     mix = mixing.plan_mix(docs, block_words=16, shard_blocks=100)
-    taken = {r.doc_id: r for r in mixing.words_taken(mix, 16).collect()}
+    mixed = mixing.mixed_blocks(docs, mix, 16)
+    taken = {r.doc_id: r for r in mixing.words_taken(mixed, mix).collect()}
     assert {i: r["size"] for i, r in taken.items()} == {i: len(SPACED.findall(t or "")) for i, t in enumerate(texts)}
     assert all(r.taken <= 3 * r["size"] for r in taken.values())
     for s in mix.sources:
         assert abs(sum(r.taken for r in taken.values() if r.number == s.number) - s.target) <= 16 + 0.01 * s.target
-    blocks = mixing.mixed_blocks(docs, mix, 16).collect()
     words = Counter()
-    for b in blocks:
+    for b in mixed.collect():
         assert len(SPACED.findall(b.text)) == b.n_words <= 16
         words.update(SPACED.findall(b.text))
     assert sum(words.values()) == sum(r.taken for r in taken.values())
     assert set(words) <= {w for t in texts for w in SPACED.findall(t or "")}
-    again = mixing.words_taken(mixing.plan_mix(docs.repartition(5), block_words=16, shard_blocks=100), 16)
+    turned = docs.repartition(5)
+    plan = mixing.plan_mix(turned, block_words=16, shard_blocks=100)
+    again = mixing.words_taken(mixing.mixed_blocks(turned, plan, 16), plan)
     assert {r.doc_id: r.taken for r in again.collect()} == {i: r.taken for i, r in taken.items()}
-    assert mixing.words_taken(mixing.plan_mix(docs.where("false"))).count() == 0
+    none = docs.where("false")
+    plan = mixing.plan_mix(none)
+    assert mixing.words_taken(mixing.mixed_blocks(none, plan), plan).count() == 0
