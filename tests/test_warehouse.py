@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 
 from skyledger import jobs
 from skyledger.plans import warehouse as W
+from skyledger.sources import tables
 from skyledger.sources.raw import table_path
 
 
@@ -86,3 +87,21 @@ def test_changed_input_and_load_time_reach_the_marts(spark, small_dir, tmp_path)
     run_ts = dt.datetime(2024, 6, 1)
     count()
     assert spark.read.parquet(f"{root}/stg/stg_flights").select("processed_dttm").distinct().collect() == [(run_ts,)]
+
+
+def test_rows_that_lie_by_part_are_written_as_they_are_read(spark, tmp_path):
+    """The rows are made up: ten a month, sorted by origin."""
+    source, copy = str(tmp_path / "source"), str(tmp_path / "copy")
+    rows = spark.range(120).selectExpr("id", "add_months(date'2024-01-01', int(id % 12)) as day", "char(65 + id div 12) as origin_code")
+    month = "trunc(day, 'month')"
+    tables.write_table(rows, source, part=month)
+    before = spark.conf.get(tables.OPEN_FILES)
+    started = max(spark.sparkContext.statusTracker().getJobIdsForGroup(None), default=-1)
+    tables.write_table(tables.read_table(spark, source).where("origin_code != 'C'"), copy, part=month, gathered=True)
+    status = spark.sparkContext.statusTracker()
+    assert all(len(status.getJobInfo(j).stageIds) == 1 for j in status.getJobIdsForGroup(None) if j > started)  # no shuffle
+    assert spark.conf.get(tables.OPEN_FILES) == before
+    assert sorted(tables.read_table(spark, copy).collect()) == sorted(rows.where("origin_code != 'C'").collect())
+    for part in (tmp_path / "copy").glob("part=*"):
+        origins = [r[0] for f in part.glob("*.parquet") for r in spark.read.parquet(str(f)).select("origin_code").collect()]
+        assert origins == sorted(origins) and len(origins) == 9
