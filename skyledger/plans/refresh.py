@@ -62,9 +62,9 @@ def _report(fact: DataFrame, changes: DataFrame) -> DataFrame:
 def _replace_months(df: DataFrame, whole: DataFrame, path: str, name: str, months: list) -> None:
     """Replace the months of a mart; a month left without rows can only go by writing the mart whole."""
     if len(tables.values_of(df, W.PARTS[name])) == len(months):
-        tables.replace_parts(df, path, W.PARTS[name])
+        tables.replace_parts(df, path, W.PARTS[name], name in W.GATHERED)
     else:
-        tables.write_table(whole, path, "overwrite", W.PARTS[name])
+        tables.write_table(whole, path, "overwrite", W.PARTS[name], name in W.GATHERED)
 
 
 def refresh_warehouse(spark: SparkSession, inputs: dict[str, str], out_root: str, run_ts: dt.datetime | None = None) -> DataFrame:
@@ -115,7 +115,7 @@ def refresh_warehouse(spark: SparkSession, inputs: dict[str, str], out_root: str
     whole = lambda name, df: tables.write_table(df, paths[name], "overwrite", W.PARTS.get(name))
     if months:
         tables.replace_parts(staged, paths["stg_flights"], S.FLIGHT_MONTH)
-        tables.replace_parts(M.dds_flights(staged), paths["dds_flights"], S.FLIGHT_MONTH)
+        tables.replace_parts(M.dds_flights(tables.read_parts(spark, paths["stg_flights"], months)), paths["dds_flights"], S.FLIGHT_MONTH, gathered=True)
     whole("stg_weather", S.stg_weather(weather))
     whole("weather_rejects", S.weather_rejects(weather))
     whole("dds_airport", M.dds_airport(directory, issue_airport_keys(directory, f"{root}/keys/airport")))
@@ -124,7 +124,7 @@ def refresh_warehouse(spark: SparkSession, inputs: dict[str, str], out_root: str
 
     tables_now = W.stored_tables(spark, root)
     require_sound(*tables_now)
-    changed = W.marts(M.dds_flights(staged), tables_now.airports, tables_now.weather)
+    changed = W.marts(tables.read_parts(spark, paths["dds_flights"], months), tables_now.airports, tables_now.weather)
     for name, mart in W.marts(*tables_now).items():
         if name not in W.PARTS:
             whole(name, mart)
@@ -133,7 +133,7 @@ def refresh_warehouse(spark: SparkSession, inputs: dict[str, str], out_root: str
 
     for name, load_dates in dates.items():
         if load_dates:
-            tables.replace_parts(raw[name].where(tables.among(F.expr(W.LOAD_DATE), load_dates)), paths[name], W.LOAD_DATE)
+            tables.replace_parts(raw[name].where(tables.among(F.expr(W.LOAD_DATE), load_dates)), paths[name], W.LOAD_DATE, name in W.GATHERED)
     whole("airport_directory", directory)
     for path in paths.values():
         tables.note_built_from(spark, path, done)
