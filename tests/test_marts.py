@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
@@ -44,3 +45,11 @@ def test_approximate_quantiles_are_within_one_percent_in_rank(spark, small_dir):
             assert v in vals
             assert sum(x <= v for x in vals) >= (q - 0.01) * n
             assert sum(x >= v for x in vals) >= (1 - q - 0.01) * n
+
+
+@pytest.mark.parametrize("module, name", [(jobs.W, "build_marts")])
+def test_flights_read_several_times_are_staged_once(spark, small_dir, monkeypatch, module, name):
+    read = []
+    monkeypatch.setattr(module, name, lambda fact, *others: read.extend(fact.inputFiles()))
+    getattr(jobs, name)(spark, small_dir)
+    assert read and not any("flight_records" in file for file in read)
