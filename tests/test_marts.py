@@ -47,7 +47,7 @@ def test_approximate_quantiles_are_within_one_percent_in_rank(spark, small_dir):
             assert sum(x >= v for x in vals) >= (1 - q - 0.01) * n
 
 
-@pytest.mark.parametrize("module, name", [(jobs.W, "build_marts"), (jobs.N, "hub_disruption_spread")])
+@pytest.mark.parametrize("module, name", [(jobs.W, "build_marts"), (jobs.N, "hub_disruption_spread"), (jobs.NW, "weather_flights_nearest")])
 def test_flights_read_several_times_are_staged_once(spark, small_dir, monkeypatch, module, name):
     read = []
     monkeypatch.setattr(module, name, lambda fact, *others: read.extend(fact.inputFiles()))
