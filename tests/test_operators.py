@@ -79,3 +79,10 @@ def test_latest_per_key_prefers_latest_then_file_and_keeps_null_keys(spark):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(
         [("a", 2, "f1", "new"), (None, 1, "f2", "n2"), ("b", 1, "f1", "same")], key=str
     )
+
+
+def test_latest_per_key_sorts_only_what_was_brought_together(spark):
+    df = spark.range(10).selectExpr("string(id % 3) k", "id ing", "string(id) v")
+    plan = latest_per_key(df, ["k"], ["ing"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert "Sort" in plan.split("Exchange")[0] and "Sort" not in plan.split("Exchange")[1]
