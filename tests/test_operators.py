@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
+from skyledger.operators import dedup
 from skyledger.operators.dedup import latest_per_key
 from skyledger.operators.intervals import interval_join
 from skyledger.operators.sequence import next_in_sequence, previous_in_sequence
@@ -86,3 +87,12 @@ def test_latest_per_key_sorts_only_what_was_brought_together(spark):
     plan = latest_per_key(df, ["k"], ["ing"])._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
     assert "Sort" in plan.split("Exchange")[0] and "Sort" not in plan.split("Exchange")[1]
+
+
+def test_latest_per_key_deals_larger_inputs_to_more_tasks(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "rows")
+    spark.range(4000).select((F.col("id") % 1000).alias("k"), F.col("id").alias("ing")).write.parquet(path)
+    monkeypatch.setattr(dedup, "TASK_BYTES", 400)
+    got = latest_per_key(spark.read.parquet(path), ["k"], ["ing"])
+    assert got.rdd.getNumPartitions() > 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(map(tuple, got.collect())) == [(k, 3000 + k) for k in range(1000)]
